@@ -8,12 +8,15 @@ time zone, Arrow transfer for the few Python stages, and the web UI off.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+_local_roots: dict[int, str] = {}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "quarry", extra: dict | None = None) -> SparkSession:
@@ -37,17 +40,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    On a cluster `spark.checkpoint.dir` must point at shared storage; every
-    executor has to be able to read what another wrote. It is read from the
-    session, never invented here.
+    On a cluster `spark.checkpoint.dir` must point at shared storage that every
+    executor can read. It is read from the session; only when it is unset (a local
+    run or a test) is a fresh folder created and recorded in the session.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _local_roots.get(id(spark.sparkContext))
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage (for a local "
-            "run, any writable folder) before running jobs that cut lineage")
+        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        _local_roots[id(spark.sparkContext)] = root
     spark.sparkContext.setCheckpointDir(root)
     return root
 
