@@ -86,3 +86,28 @@ def sequence_number(df: DataFrame, order: Sequence[str | Column], out: str = "ra
             .withColumn(out, (F.col("_off") + local).cast("long"))
             .withColumnRenamed("_total", total or "_total")
             .drop("_p", "_m", "_off", "_total"))
+
+
+def previous_in_order(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],
+                      carry: Sequence[str], out: str = "prev",
+                      bucket_seconds: int = 86400) -> DataFrame:
+    """Adds `out`: a struct of the `carry` columns of the previous row of the same keys
+    in (ts, tiebreak...) order, NULL for the first row.
+
+    The sequence is cut into time buckets: `lag` runs inside each (keys, bucket),
+    and the first row of a bucket takes the last row of the nearest earlier
+    non-empty bucket, found by a window over one summary row per bucket. A key with
+    a very long history is thereby spread over many tasks.
+    """
+    keys, tiebreak, carry = list(keys), list(tiebreak), list(carry)
+    width = bucket_seconds * 1_000_000
+    d = df.withColumn("_pb", F.floor(F.unix_micros(ts) / width))
+    inner = Window.partitionBy(*keys, "_pb").orderBy(ts, *tiebreak)
+    d = d.withColumn("_pi", F.lag(F.struct(*carry)).over(inner))
+    order = F.struct(F.col(ts), *[F.col(c) for c in tiebreak])
+    last = d.groupBy(*keys, "_pb").agg(F.max_by(F.struct(*carry), order).alias("_pl"))
+    across = Window.partitionBy(*keys).orderBy("_pb")
+    last = last.select(*keys, "_pb", F.lag("_pl").over(across).alias("_pp"))
+    joined = _null_safe_join(d, last, [*keys, "_pb"])
+    return (joined.withColumn(out, F.coalesce(F.col("_pi"), F.col("_pp")))
+            .drop("_pb", "_pi", "_pp"))
