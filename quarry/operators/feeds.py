@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.markup import feed_items
 from quarry.functions.ordering import previous_in_order
+from quarry.session import ship_package
 
 ARTICLE_COLUMNS = ["link", "title", "summary", "image_url", "pub_date", "source", "image"]
 REQUIRED_FIELDS = ("title", "link", "image", "pub_date", "source")
@@ -42,6 +43,7 @@ def changed_polls(polls: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
 
 def feed_entries(polls: DataFrame) -> DataFrame:
     """One row per <item> of every status-200 poll with a well-formed RSS body."""
+    ship_package(polls.sparkSession)
     ok = polls.where(F.col("status") == 200)
     return ok.select("poll_id", F.inline(feed_items(F.col("body"))))
 

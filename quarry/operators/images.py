@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ordering import sequence_number
 from quarry.functions.pixels import has_nonzero_byte, planar_to_interleaved, unit_scaled
+from quarry.session import ship_package
 
 
 def class_index(images: DataFrame, col: str = "class_name") -> DataFrame:
@@ -34,6 +35,7 @@ def with_labels(images: DataFrame, col: str = "class_name") -> DataFrame:
 
 def image_features(images: DataFrame) -> DataFrame:
     """`(image_path, label, features)`: every byte / 255.0 in stored order; blank images kept."""
+    ship_package(images.sparkSession)
     labelled = with_labels(images.select("image_path", "class_name", "data"))
     return labelled.select("image_path", "label", unit_scaled(F.col("data")).alias("features"))
 
@@ -87,6 +89,7 @@ def unpack_image_batches(batches: DataFrame, class_names: DataFrame, channels: i
     `batches` holds `(batch, labels array<int>, records array<binary>)` with planar
     records; `class_names` is `(label, class_name)`.
     """
+    ship_package(batches.sparkSession)
     exploded = batches.select(
         "batch", F.posexplode(F.arrays_zip("labels", "records")).alias("i", "r"))
     rows = exploded.select(

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import ship_package
+
 PRODUCT_KEY = "product/productId: "
 SCORE_KEY = "review/score: "
 TEXT_KEY = "review/text: "
@@ -73,6 +75,7 @@ def classify_sentiment(reviews: DataFrame, model_factory: Callable[[], Callable[
     lowercased, 'label_0' becomes 'negative' and 'label_1' 'positive'. If a batch
     fails it is retried row by row, and a row that still fails is labelled 'nil'.
     """
+    ship_package(reviews.sparkSession)
     schema = T.StructType(reviews.schema.fields + [T.StructField("label", T.StringType())])
     cut = reviews.withColumn("_model_input", F.substring(F.col(text), 1, max_chars))
 

@@ -58,9 +58,15 @@ def publish_dataset_versions(spark: SparkSession, root: str, out: str, size: int
 
 
 def prepared_dataset(spark: SparkSession, root: str, spec: str = "v1+v2+v3", size: int = 20000,
-                     seed: int = 26, ratios=(0.7, 0.15, 0.15)) -> DataFrame:
-    """The versions of `spec` combined and split by class into train, val and test."""
-    versions = dataset_versions(spark, root, size, seed)
+                     seed: int = 26, ratios=(0.7, 0.15, 0.15), versions: DataFrame | None = None,
+                     version_seed: int = 26) -> DataFrame:
+    """The versions of `spec` combined and split by class into train, val and test.
+
+    Versions are published data drawn once with `version_seed`; `seed` drives the
+    split. Pass `versions` to reuse an already computed set.
+    """
+    if versions is None:
+        versions = dataset_versions(spark, root, size, version_seed)
     combined = datasets.combine_versions(versions, spec, VERSION_TAGS)
     return datasets.stratified_split(combined, "image_path", "class_name", ratios, seed)
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 _local_roots: dict[int, str] = {}
+_shipped: set[int] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -57,3 +59,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for intermediate tables."""
     return os.path.join(checkpoint_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable on every executor's Python workers.
+
+    Arrow and pandas stages unpickle functions defined in this package, so the
+    workers need it on their path whatever directory the application started in.
+    The package is zipped once per application and added with `addPyFile`.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="quarry-code-")
+    archive = os.path.join(folder, "quarry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(id(sc))

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.session import ship_package
+
 MEMBER_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
@@ -56,6 +58,7 @@ def _members(path: str, batch_rows: int = 256):
 
 def read_archives(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """`(archive, member, length, content)` for every regular file in the matching archives."""
+    ship_package(spark)
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
                .select("path"))
     n = max(1, listing.count())

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import ship_package
+
 IMAGE_MAGIC = 2051
 LABEL_MAGIC = 2049
 
@@ -50,6 +52,7 @@ def read_idx_headers(images_path: str, labels_path: str) -> tuple[int, int, int]
 def read_idx(spark: SparkSession, images_path: str, labels_path: str,
              chunk: int = 4096) -> DataFrame:
     """One row per sample: `(idx, label, pixels)`, `pixels` holding rows x cols bytes."""
+    ship_package(spark)
     n, rows, cols = read_idx_headers(images_path, labels_path)
     size = rows * cols
     starts = spark.range(0, n, chunk, numPartitions=max(1, min(-(-n // chunk), 10_000)))

@@ -6,11 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import ship_package
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """`<root>/<name>.parquet` as a DataFrame; columns are pruned by the callers' selects."""
+    """`<root>/<name>.parquet` as a DataFrame; columns are pruned by the callers' selects.
+
+    Also ships this package to the executors, since many jobs run Arrow stages.
+    """
+    ship_package(spark)
     return spark.read.parquet(table_path(root, name))
