@@ -101,3 +101,21 @@ def test_continue_training_from_weights(spark):
     resumed = mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3, init=one["a"])
     w, _ = mlp.fit_many(sharded, {"a": resumed}, 12, 3, epochs=1)
     assert not all(np.array_equal(a, b) for a, b in zip(w["a"], one["a"]))
+
+
+def test_jvm_reduction_matches_driver_reduction_for_mixed_models(spark, monkeypatch):
+    df = _rows(spark, n=60)
+    single = _rows(spark, n=12).withColumn("models", F.array(F.lit("c")))
+    rows = df.unionByName(single.withColumn("row_key", F.concat(F.lit("s"), "row_key")))
+    specs = {"a": mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3), "b": mlp.MLPSpec(hidden=(4,), lr=0.2, seed=4),
+             "c": mlp.MLPSpec(hidden=(3,), lr=0.1, seed=5)}
+    sharded = mlp.shard_training_rows(rows, rows_per_shard=20)
+    w1, h1 = mlp.fit_many(sharded, specs, 12, 3, epochs=3)
+    monkeypatch.setattr(mlp, "DIRECT_COLLECT_SHARDS", 0)
+    w2, h2 = mlp.fit_many(sharded, specs, 12, 3, epochs=3)
+    for k in specs:
+        assert all(np.allclose(a, b, rtol=1e-12, atol=1e-15) for a, b in zip(w1[k], w2[k]))
+    key = lambda h: (h["model_key"], h["epoch"])
+    assert len(h1) == len(h2) == 9
+    for a, b in zip(sorted(h1, key=key), sorted(h2, key=key)):
+        assert key(a) == key(b) and math.isclose(a["cost"], b["cost"], rel_tol=1e-12)
