@@ -154,3 +154,27 @@ def mean_edit_distance(df: DataFrame, predicted: str = "decoded", truth: str = "
                    F.levenshtein(F.col(predicted), F.col(truth)) / F.length(truth))
     return df.groupBy(*by).agg(F.avg(ratio).alias("mean_edit_distance"),
                                F.count_if(F.length(truth) == 0).alias("n_empty_truth"))
+
+
+def scores_to_predictions(df: DataFrame, col: str = "scores", activation: str = "softmax") -> DataFrame:
+    """Adds `probs` (the activation of the raw score array) and `prediction` (0-based argmax).
+
+    Activations are `relu`, `sigmoid` and `softmax` (shifted by the row maximum);
+    the prediction is the first position of the largest activated value. Both are
+    higher-order SQL functions, evaluated without Python.
+    """
+    scores = F.col(col)
+    if activation == "relu":
+        probs = F.transform(scores, lambda x: F.greatest(x, F.lit(0.0)))
+    elif activation == "sigmoid":
+        probs = F.transform(scores, lambda x: F.lit(1.0) / (F.lit(1.0) + F.exp(-x)))
+    elif activation == "softmax":
+        top = F.array_max(scores)
+        exps = F.transform(scores, lambda x: F.exp(x - top))
+        total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
+        probs = F.transform(exps, lambda x: x / total)
+    else:
+        raise ValueError(f"unknown activation {activation!r}")
+    out = df.withColumn("probs", probs)
+    return out.withColumn("prediction",
+                          (F.array_position("probs", F.array_max("probs")) - 1).cast("int"))

@@ -290,3 +290,35 @@ def select_series(samples: DataFrame, metric: str, matchers: dict[str, str] | No
     if end is not None:
         s = s.where(F.col("ts") <= F.lit(end))
     return s
+
+
+def sum_by(samples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Values summed per sample time and the kept labels: `(ts, *keep, value)`.
+
+    A kept name that is a column (such as `host`) groups by that column; any other
+    name is a label read from `labels`. Series lacking a kept label share the NULL
+    group for it. The sum is a partial aggregate, so each task reduces its own
+    series before the shuffle.
+    """
+    groups = [F.col(k) if k in samples.columns else label_value(F.col("labels"), k).alias(k)
+              for k in keep]
+    return samples.groupBy("ts", *groups).agg(F.sum("value").alias("value"))
+
+
+_SERIES_OPS = {"+": lambda a, b: a + b, "-": lambda a, b: a - b, "*": lambda a, b: a * b,
+               "/": lambda a, b: F.try_divide(a, b)}
+
+
+def combine_series(a: DataFrame, b: DataFrame, op: str,
+                   on: Sequence[str] = ("ts", "host", "labels")) -> DataFrame:
+    """`a op b` for the series present in both at the same time: `(*on, value)`.
+
+    Series are matched on `on` (the metric name is not part of the match); a series
+    in only one input drops out. Division by zero gives NULL.
+    """
+    if op not in _SERIES_OPS:
+        raise ValueError(f"unsupported operator {op!r}")
+    left = a.select(*on, F.col("value").alias("_a"))
+    right = b.select(*on, F.col("value").alias("_b"))
+    joined = left.join(right, list(on))
+    return joined.select(*on, _SERIES_OPS[op](F.col("_a"), F.col("_b")).alias("value"))

@@ -135,3 +135,35 @@ def test_dashboard_has_every_panel(spark):
     panels = {r.panel for r in out.select("panel").distinct().collect()}
     assert panels == {"cpu", "memory", "network", "disk_available", "disk_free_percent",
                       "disk_io", "disk_free_stat"}
+
+
+def _label(labels, name):
+    m = re.search(rf'(?:^|,){name}="((?:[^"\\]|\\.)*)"', labels)
+    return m.group(1) if m else None
+
+
+@pytest.mark.parametrize("sf", SF)
+def test_sum_by_matches_brute_force(spark, sf):
+    samples = metrics.clean_samples(jobs.samples(spark, sf_dir(sf))).where(
+        "metric = 'node_cpu_seconds_total'")
+    got = {(r.ts, r.host, r.mode): r.value for r in metrics.sum_by(samples, ["host", "mode"]).collect()}
+    expected = {}
+    for r in samples.collect():
+        k = (r.ts, r.host, _label(r.labels, "mode"))
+        expected[k] = expected.get(k, 0.0) + r.value
+    assert got.keys() == expected.keys() and got
+    assert all(math.isclose(got[k], expected[k], rel_tol=1e-9, abs_tol=1e-9) for k in got)
+
+
+def test_combine_series_keeps_matched_series_only(spark):
+    ts = dt.datetime(2024, 1, 1)
+    a = spark.createDataFrame([(ts, "h", "free", 'd="x"', 4.0), (ts, "h", "free", 'd="y"', 1.0),
+                               (ts, "h", "free", 'd="z"', 2.0)],
+                              "ts timestamp, host string, metric string, labels string, value double")
+    b = spark.createDataFrame([(ts, "h", "size", 'd="x"', 8.0), (ts, "h", "size", 'd="y"', 0.0)],
+                              "ts timestamp, host string, metric string, labels string, value double")
+    got = {r.labels: r.value for r in metrics.combine_series(a, b, "/").collect()}
+    assert got == {'d="x"': 0.5, 'd="y"': None}
+    assert {r.value for r in metrics.combine_series(a, b, "-").collect()} == {-4.0, 1.0}
+    with pytest.raises(ValueError):
+        metrics.combine_series(a, b, "%")

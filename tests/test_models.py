@@ -119,3 +119,23 @@ def test_jvm_reduction_matches_driver_reduction_for_mixed_models(spark, monkeypa
     assert len(h1) == len(h2) == 9
     for a, b in zip(sorted(h1, key=key), sorted(h2, key=key)):
         assert key(a) == key(b) and math.isclose(a["cost"], b["cost"], rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("activation", ["relu", "sigmoid", "softmax"])
+def test_scores_to_predictions_match_numpy(spark, activation):
+    from quarry.operators.evaluation import scores_to_predictions
+    rng = np.random.default_rng(3)
+    scores = rng.normal(0, 3, (50, 6)).tolist() + [[1.0, 1.0, 0.5], [-2.0, -1.0, -1.0]]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "id int, scores array<double>")
+    out = {r.id: r for r in scores_to_predictions(df, "scores", activation).collect()}
+    for i, s in enumerate(scores):
+        x = np.array(s)
+        if activation == "relu":
+            p = np.maximum(x, 0)
+        elif activation == "sigmoid":
+            p = 1 / (1 + np.exp(-x))
+        else:
+            e = np.exp(x - x.max())
+            p = e / e.sum()
+        assert np.allclose(out[i].probs, p, rtol=1e-12)
+        assert out[i].prediction == int(np.argmax(p))
