@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def shuffle_hash(key: Column, seed: int) -> Column:
-    """The shuffle order key: md5 of '<seed>:<key>' as 32 hex characters."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+def shuffle_hash(key: Column, seed: int | Column) -> Column:
+    """The shuffle order key: md5 of '<seed>:<key>' as 32 hex characters.
+
+    `seed` is a number, or a column when rows of different groups are shuffled
+    with different seeds in one pass.
+    """
+    prefix = (F.lit(f"{seed}:") if isinstance(seed, int)
+              else F.concat(seed.cast("string"), F.lit(":")))
+    return F.md5(F.concat(prefix, key.cast("string")))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on `cols` where NULL keys match NULL; the right side's key copies are dropped."""
     if not cols:
         raise ValueError("join needs at least one column")
     renamed = right.select(*[F.col(c).alias(f"_k_{c}") if c in cols else F.col(c)
@@ -31,7 +38,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
     return joined.drop(*[f"_k_{c}" for c in cols])
 
 
-def shuffled_rank(df: DataFrame, key: str, seed: int, by: Sequence[str] = (),
+def shuffled_rank(df: DataFrame, key: str, seed: int | Column, by: Sequence[str] = (),
                   out: str = "rank", prefix_hex: int = 4, total: str | None = None) -> DataFrame:
     """0-based position of each row in the order (md5(seed:key), key), within `by` groups.
 
@@ -40,7 +47,8 @@ def shuffled_rank(df: DataFrame, key: str, seed: int, by: Sequence[str] = (),
     runs inside each (group, bucket), so a group holding a third of the data is
     still spread over many tasks. The result depends only on the data and seed,
     never on partitioning. Keys must be unique within a group. With `total`, the
-    group's row count is added under that name.
+    group's row count is added under that name. A column `seed` must be constant
+    within each `by` group.
     """
     by = list(by)
     h = shuffle_hash(F.col(key), seed)
@@ -54,7 +62,7 @@ def shuffled_rank(df: DataFrame, key: str, seed: int, by: Sequence[str] = (),
                             F.sum("_n").over(group).alias("_total"))
     inner = Window.partitionBy(*by, "_b").orderBy("_h", key)
     ranked = d.withColumn("_rn", F.row_number().over(inner) - 1)
-    joined = _null_safe_join(ranked, offsets, [*by, "_b"])
+    joined = null_safe_join(ranked, offsets, [*by, "_b"])
     return (joined.withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
             .withColumnRenamed("_total", total or "_total")
             .drop("_h", "_b", "_rn", "_off", "_total"))
@@ -108,6 +116,6 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Seq
     last = d.groupBy(*keys, "_pb").agg(F.max_by(F.struct(*carry), order).alias("_pl"))
     across = Window.partitionBy(*keys).orderBy("_pb")
     last = last.select(*keys, "_pb", F.lag("_pl").over(across).alias("_pp"))
-    joined = _null_safe_join(d, last, [*keys, "_pb"])
+    joined = null_safe_join(d, last, [*keys, "_pb"])
     return (joined.withColumn(out, F.coalesce(F.col("_pi"), F.col("_pp")))
             .drop("_pb", "_pi", "_pp"))

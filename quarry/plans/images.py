@@ -71,6 +71,27 @@ def prepared_dataset(spark: SparkSession, root: str, spec: str = "v1+v2+v3", siz
     return datasets.stratified_split(combined, "image_path", "class_name", ratios, seed)
 
 
+def prepared_datasets(spark: SparkSession, root: str, experiments: dict[str, tuple[str, int]],
+                      size: int = 20000, ratios=(0.7, 0.15, 0.15), versions: DataFrame | None = None,
+                      version_seed: int = 26) -> DataFrame:
+    """Many prepared datasets in one pass: `experiments` maps a name to (spec, split seed).
+
+    The same rows as `prepared_dataset` for each entry, tagged with `experiment`:
+    the combine, the per-class quotas and the seeded ranks all group by experiment,
+    so the work is one set of shuffles rather than one per experiment.
+    """
+    if versions is None:
+        versions = dataset_versions(spark, root, size, version_seed)
+    specs = {name: spec for name, (spec, _) in experiments.items()}
+    seeds = spark.createDataFrame([(name, int(seed)) for name, (_, seed) in experiments.items()],
+                                  "spec_name string, _seed int")
+    combined = (datasets.combine_version_specs(versions, specs, VERSION_TAGS)
+                .join(F.broadcast(seeds), "spec_name"))
+    split = datasets.stratified_split(combined, "image_path", "class_name", ratios, seed="_seed",
+                                      by=["spec_name"])
+    return split.withColumnRenamed("spec_name", "experiment").drop("_seed")
+
+
 def image_dataset_prepare(spark: SparkSession, root: str, spec: str = "v1+v2+v3",
                           size: int = 20000, seed: int = 26) -> DataFrame:
     return prepared_dataset(spark, root, spec, size, seed).select("image_path", "class_name", "split")
