@@ -74,3 +74,23 @@ def array_add(a: Column, b: Column) -> Column:
 def array_scale(a: Column, scale: float = 5.0) -> Column:
     """Every element of an array column multiplied by `scale`."""
     return F.transform(a, lambda x: x * F.lit(float(scale)))
+
+
+def mean_vector_by(rows: DataFrame, key: str, col: str) -> DataFrame:
+    """`(key, mean, n)`: the element-wise mean of array column `col` per key.
+
+    The arrays are exploded to the long `(key, idx, value)` form so each position
+    is averaged with partial aggregation on every task; a key holding most of the
+    rows is still combined map-side. Each mean is then gathered back into an array
+    of at most one vector's length. `n` counts the key's non-empty vectors; NULL
+    keys and NULL vectors take no part, and NULL elements are left out of their
+    position's mean.
+    """
+    kept = rows.where(F.col(key).isNotNull() & F.col(col).isNotNull())
+    long = kept.select(key, F.posexplode(col).alias("idx", "value"))
+    per_position = long.groupBy(key, "idx").agg(F.avg("value").alias("mean"),
+                                               F.count(F.lit(1)).alias("n"))
+    gathered = per_position.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("idx", "mean"))).alias("_m"),
+        F.max(F.when(F.col("idx") == 0, F.col("n"))).alias("n"))
+    return gathered.select(key, F.transform("_m", lambda x: x["mean"]).alias("mean"), "n")

@@ -55,3 +55,39 @@ def test_array_columns(spark):
     assert out[0].dot == 32.0 and out[0].sum == [5.0, 7.0, 9.0] and out[0].scaled == [5.0, 10.0, 15.0]
     assert out[1].dot is None and out[1].sum is None
     assert out[2].dot == 0.0 and out[2].sum == []
+
+
+def test_mean_vector_by_matches_numpy(spark):
+    # Made-up vectors: two classes, a NULL key, a NULL vector, an empty one and a NULL element.
+    rows = [(1, "a", [1.0, 2.0, 3.0]), (2, "a", [3.0, None, 5.0]), (3, "b", [0.5, 0.5, 0.5]),
+            (4, None, [9.0, 9.0, 9.0]), (5, "b", None), (6, "b", [])]
+    df = spark.createDataFrame(rows, "id int, k string, v array<double>")
+    got = {r.k: (r.mean, r.n) for r in vectors.mean_vector_by(df, "k", "v").collect()}
+    assert got == {"a": ([2.0, 2.0, 4.0], 2), "b": ([0.5, 0.5, 0.5], 1)}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_vector_arithmetic_matches_sql_and_numpy(spark, sf):
+    from conftest import assert_matches_sql, sf_dir
+    from quarry.plans import vectors as jobs
+    root = sf_dir(sf)
+    out = jobs.vector_arithmetic(spark, root)
+    assert_matches_sql(out, root, jobs.VECTOR_ARITHMETIC_SQL)
+    emb = spark.read.parquet(f"{root}/embeddings.parquet").collect()
+    by_label = {}
+    for r in emb:
+        if r.label is not None and r.embedding is not None:
+            by_label.setdefault(r.label, []).append(np.array(r.embedding, dtype=np.float64))
+    means = {k: np.mean(v, axis=0) for k, v in by_label.items()}
+    got = {r.vec_id: r for r in out.collect()}
+    assert len(got) == len(emb)
+    for r in emb:
+        g = got[r.vec_id]
+        if r.embedding is None or r.label not in means:
+            assert g.dot_class_mean is None and g.sum_class_mean is None
+            continue
+        v = np.array(r.embedding, dtype=np.float64)
+        assert g.class_size == len(by_label[r.label])
+        assert np.isclose(g.dot_class_mean, float(v @ means[r.label]), rtol=1e-9, atol=1e-12)
+        assert np.allclose(g.sum_class_mean, v + means[r.label], rtol=1e-9, atol=1e-12)
+        assert np.allclose(g.scaled, 5 * v, rtol=0, atol=0)
