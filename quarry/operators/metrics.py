@@ -42,36 +42,26 @@ def _complete_lines(text: Column) -> Column:
     return F.slice(parts, 1, F.size(parts) - 1)
 
 
-def _iostat_samples(lines: Column) -> Column:
-    marker = F.array_position(F.transform(lines, lambda l: F.instr(l, "avg-cpu:") > 0),
-                              True).cast("int")
-    cpu_line = F.when((marker > 0) & (marker < F.size(lines)), F.element_at(lines, marker + 1))
+def _iostat_samples(cpu_line: Column, device_fields: Column) -> Column:
+    """CPU samples from the line after 'avg-cpu:', device samples from the split lines after the header."""
     ok = F.coalesce(cpu_line.rlike(CPU_VALUES), F.lit(False))
     cpu = F.when(ok, F.array(*[
         _sample(F.lit("cpu_avg_percent"), F.lit(f'mode="{mode}"'),
                 F.regexp_extract(cpu_line, CPU_VALUES, idx).cast("double"))
         for mode, idx in CPU_MODES])).otherwise(F.array())
 
-    header = F.array_position(F.transform(lines, lambda l: l.rlike(DEVICE_HEADER)), True).cast("int")
-
-    def fields(l: Column) -> Column:
-        return F.split(F.trim(l), r"\s+")
-
-    def usable(l: Column, i: Column) -> Column:
-        f = fields(l)
-        numeric = [F.get(f, idx).try_cast("double").isNotNull() for _, idx, _ in DEVICE_FIELDS]
-        cond = (header > 0) & (i >= header) & (F.size(f) >= 7) & F.get(f, 0).rlike(DEVICE_PREFIX)
-        for n in numeric:
-            cond = cond & n
+    def usable(f: Column) -> Column:
+        cond = (F.size(f) >= 7) & F.get(f, 0).rlike(DEVICE_PREFIX)
+        for _, idx, _ in DEVICE_FIELDS:
+            cond = cond & F.get(f, idx).try_cast("double").isNotNull()
         return cond
 
-    def device_samples(l: Column) -> Column:
-        f = fields(l)
+    def device_samples(f: Column) -> Column:
         label = F.format_string('device="%s"', F.get(f, 0))
         return F.array(*[_sample(F.lit(m), label, F.get(f, idx).try_cast("double") * F.lit(mul))
                          for m, idx, mul in DEVICE_FIELDS])
 
-    devices = F.flatten(F.transform(F.filter(lines, usable), device_samples))
+    devices = F.flatten(F.transform(F.filter(device_fields, usable), device_samples))
     return F.concat(cpu, devices)
 
 
@@ -91,13 +81,44 @@ def distinct_captures(snapshots: DataFrame) -> DataFrame:
     return snapshots.dropDuplicates(["host", "kind", "ts"])
 
 
+def _staged(df: DataFrame, **cols: Column) -> DataFrame:
+    """Adds `cols` behind a one-row generator, so they are evaluated once per row.
+
+    Projections are merged by the optimizer, which would copy these expressions
+    into every place that uses them, including the bodies of per-line functions;
+    a generator cannot be merged through, so later steps read the stored values.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in cols.items()]))))
+
+
 def parse_captures(snapshots: DataFrame) -> DataFrame:
-    """Adds `samples`: array<struct<metric, labels, value>> in exposition order."""
-    lines = _complete_lines(F.col("text"))
-    samples = (F.when(F.col("kind") == "iostat", _iostat_samples(lines))
+    """Adds `samples`: array<struct<metric, labels, value>> in exposition order.
+
+    The lines, the positions of the 'avg-cpu:' marker and the device header, and the
+    split fields of the device lines are each computed once per capture.
+    """
+    iostat = F.col("kind") == "iostat"
+    lines = F.col("_lines")
+    staged = _staged(snapshots, _lines=_complete_lines(F.col("text")))
+    staged = _staged(
+        staged,
+        _marker=F.when(iostat, F.array_position(
+            F.transform(lines, lambda l: F.instr(l, "avg-cpu:") > 0), True).cast("int")),
+        _header=F.when(iostat, F.array_position(
+            F.transform(lines, lambda l: l.rlike(DEVICE_HEADER)), True).cast("int")))
+    marker, header = F.col("_marker"), F.col("_header")
+    after_header = F.when(header > 0, F.slice(lines, header + 1, F.size(lines))) \
+        .otherwise(F.array().cast("array<string>"))
+    staged = _staged(
+        staged,
+        _cpu_line=F.when((marker > 0) & (marker < F.size(lines)), F.element_at(lines, marker + 1)),
+        _device_fields=F.transform(after_header, lambda l: F.split(F.trim(l), r"\s+")))
+    samples = (F.when(iostat, F.when(lines.isNotNull(),
+                                     _iostat_samples(F.col("_cpu_line"), F.col("_device_fields"))))
                .when(F.col("kind") == "meminfo", _meminfo_samples(lines))
                .otherwise(F.array()))
-    return snapshots.withColumn("samples", samples)
+    return staged.withColumn("samples", samples).drop(
+        "_lines", "_marker", "_header", "_cpu_line", "_device_fields")
 
 
 def capture_samples(snapshots: DataFrame) -> DataFrame:
