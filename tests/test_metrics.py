@@ -167,3 +167,14 @@ def test_combine_series_keeps_matched_series_only(spark):
     assert {r.value for r in metrics.combine_series(a, b, "-").collect()} == {-4.0, 1.0}
     with pytest.raises(ValueError):
         metrics.combine_series(a, b, "%")
+
+
+def test_capture_without_text_gives_no_samples(spark):
+    ts = dt.datetime(2025, 1, 1, 0, 0, 0)
+    df = spark.createDataFrame([("h", ts, "iostat", None), ("h", ts, "meminfo", None),
+                                ("h", ts, "other", "x: 1 kB\n")],
+                               "host string, ts timestamp, kind string, text string")
+    assert metrics.capture_samples(df).count() == 0
+    text = {r.kind: r.exposition for r in metrics.exposition_text(df).collect()}
+    assert text["iostat"] is None and text["meminfo"] is None
+    assert text["other"] == "# Timestamp: 1735689600.000000\n\n"
