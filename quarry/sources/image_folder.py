@@ -6,6 +6,11 @@ batch of file contents is decoded in the Python workers. The class index is the
 position of the class name among the sorted distinct names, computed by the same
 distributed ranking as for the image tables, so the two kinds of input label
 alike.
+
+Read tasks are packed by `spark.sql.files.maxPartitionBytes`, each file counting
+at least `spark.sql.files.openCostInBytes` (4 MB by default). For millions of
+small images, lowering the open cost toward the typical file size gives fewer,
+fuller tasks.
 """
 
 from __future__ import annotations
