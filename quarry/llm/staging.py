@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared checkpoint folder.
+
+Writing a table and reading it back cuts the lineage: a lost executor then costs a
+re-read of finished files, not a recomputation of every step before them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quarry.session import scratch_path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written as Parquet below `spark.checkpoint.dir`, then read back."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
