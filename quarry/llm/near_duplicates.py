@@ -5,13 +5,16 @@
    sketch for a quick check of a candidate pair.
 2. Documents with the same shingle set are one class from here on, so exact copies
    cost one row each, however many there are.
-3. In every bucket of equal band keys, all members are first compared with the
-   bucket's least member only. Sketches drop unlikely pairs; the full shingle sets
-   decide. Connected components join what is linked.
+3. In every bucket of equal band keys, all members are first compared with a few central
+   ones only: those that share the most band keys with others, as the source of many
+   edited copies does. Sketches drop unlikely pairs; the full shingle sets decide.
+   Connected components join what is linked.
 4. Members of a bucket that are still in different components are then compared with
-   each other: those outside the bucket's largest component with all the rest. So a
-   bucket of thousands of near copies never yields all its pairs, and no candidate
-   pair is left undecided that could join two components.
+   each other: those outside the bucket's largest component with all the rest. Shingles
+   that no other such document has bound how similar it can be to any; pairs below the
+   threshold by that bound are settled without being formed. So a bucket of thousands of
+   near copies never yields all its pairs, and no candidate pair is left undecided that
+   could join two components.
 """
 
 from __future__ import annotations
@@ -141,14 +144,15 @@ def _linked(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: i
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 5, similarity_percent: int = 80,
-                          bands: int = 40, rows: int = 6) -> DataFrame:
+                          bands: int = 40, rows: int = 6, leaders: int = 4) -> DataFrame:
     """(id, n_shingles, component_id, kept) for every row of `docs`.
 
     Two documents are linked when the Jaccard similarity of their sets of
     `shingle_words`-word shingles reaches `similarity_percent`; words are compared
     with A-Z in lower case. `component_id` is the least id reachable over links, and
     `kept` marks the document that bears it. A pair at 80 % similarity shares no band
-    with a chance of 5e-6 at the default `bands` and `rows`.
+    with a chance of 5e-6 at the default `bands` and `rows`. `leaders` members of a bucket
+    are compared with all others at first; the number changes the work, not the result.
 
     A shorter text has its whole word sequence as one shingle. A null, empty or blank
     text has no shingles and is linked with nothing. Ids are integers and name one
@@ -166,11 +170,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketches = [c for c in documents.columns if c.startswith("sketch")]
     members = documents.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["id"])
     entries = members.select("id", F.explode("bands").alias("bucket"))
-    least = (entries.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("most"))
-             .where("a < most").select("bucket", "a"))
-    shared = stored(entries.join(least, "bucket").select("bucket", "a", F.col("id").alias("b")), "buckets")
+    several = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(entries.join(several, "bucket"), "buckets")
 
-    candidates = shared.select(F.col("b").alias("id")).distinct()
+    candidates = shared.select("id").distinct()
     stage, schema = _shingle_sets(shingle_words)
     sets = stored(texts.join(candidates, "id", "left_semi").mapInArrow(stage, schema)
                   .dropDuplicates(["id"]), "shingle-sets")
@@ -179,22 +182,37 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def verified(pairs: DataFrame) -> DataFrame:
         return _linked(pairs, signatures, sets, similarity_percent, bands * rows)
 
-    stars = connected_components(verified(shared.where("a < b").select("a", "b").distinct()))
-    placed = (shared.select("bucket", F.col("b").alias("id"))
-              .join(stars.withColumnRenamed("node", "id"), "id", "left")
+    central = shared.groupBy("id").agg(F.sum("n").alias("weight"))
+    varied = [F.col("weight") * (10 + F.pmod(F.xxhash64(F.lit(i), "id"), F.lit(1000)) / 1000) for i in range(leaders)]
+    chosen = (shared.join(central, "id").groupBy("bucket")
+              .agg(F.array(*[F.max_by("id", weight) for weight in varied]).alias("chosen")))
+    compared = (shared.join(chosen, "bucket").select("id", F.explode(F.array_distinct("chosen")).alias("leader"))
+                .where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")))
+    stars = connected_components(verified(compared.distinct()))
+    placed = (shared.select("bucket", "id").join(stars.withColumnRenamed("node", "id"), "id", "left")
               .select("bucket", "id", F.coalesce("component", "id").alias("component")))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                            F.count("*").alias("components"))
                .where("components > 1").select("bucket", "largest"))
     open_buckets = stored(placed.join(largest, "bucket"), "open-buckets")
-    rest = open_buckets.where("component != largest").select(
-        "bucket", F.col("id").alias("a"), F.col("component").alias("a_component"))
-    others = open_buckets.select("bucket", F.col("id").alias("b"), F.col("component").alias("b_component"),
-                                 (F.col("component") == F.col("largest")).alias("main"))
+    open_sets = sets.join(open_buckets.select("id").distinct(), "id", "left_semi")
+    own = (open_sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+           .groupBy("id").agg(F.count("*").alias("own")))
+    shareable = F.col("size") - F.coalesce("own", F.lit(0))
+    able = stored(open_sets.select("id", F.size("shingles").alias("size")).join(own, "id", "left")
+                  .select("id", "size", shareable.alias("common"))
+                  .where(f"100 * common >= {similarity_percent} * size").join(open_buckets, "id"), "able-to-link")
+    rest = able.where("component != largest").select(
+        "bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "component", "size", "common")])
+    others = able.select("bucket", (F.col("component") == F.col("largest")).alias("main"),
+                         *[F.col(c).alias(f"b_{c}") for c in ("id", "component", "size", "common")])
+    most = F.least("a_common", "b_common")
     crossing = (rest.join(others, "bucket")
-                .where("a_component != b_component AND (main OR a < b)")
-                .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+                .where("a_component != b_component AND (main OR a_id < b_id)")
+                .where(100 * most >= similarity_percent * (F.col("a_size") + F.col("b_size") - most))
+                .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct())
     found = connected_components(stars.union(verified(crossing)))
 
     groups = (classes.join(found.withColumnRenamed("node", "id"), "id", "left")
