@@ -39,8 +39,8 @@ def simhash(docs: DataFrame, keys: Sequence[str], text_col: str = "text", words:
     def bits(w: int) -> Column:
         ayes = [f"shiftrightunsigned(_v{w}_{bit}, 32)" for bit in reversed(range(32))]
         ayes += [f"_v{w}_{bit} & {0xFFFFFFFF}L" for bit in reversed(range(32))]
-        return F.expr(f"coalesce(aggregate(array({', '.join(ayes)}), 0L,"
-                      " (value, ayes) -> shiftleft(value, 1) | cast(2 * ayes > _n AS long)), 0L)")
+        return F.expr(f"if(_n = 0, 0L, aggregate(array({', '.join(ayes)}), 0L,"
+                      " (value, ayes) -> shiftleft(value, 1) | cast(2 * ayes > _n AS long)))")
 
     return votes.select(*keys, F.array(*[bits(w) for w in range(words)]).alias("fingerprint"))
 
