@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import scratch_path
+
 
 def shuffle_hash(key: Column, seed: int | Column) -> Column:
     """The shuffle order key: md5 of '<seed>:<key>' as 32 hex characters.
@@ -74,7 +76,8 @@ def sequence_number(df: DataFrame, order: Sequence[str | Column], out: str = "ra
 
     Rows are range-partitioned on the order (Spark samples the keys, so a hot value
     range is split), sorted inside each partition, and numbered by
-    `monotonically_increasing_id`. Per-partition counts, at most `partitions`
+    `monotonically_increasing_id`. They are stored at that point: a second range
+    partitioning could draw other bounds and shift the numbers. Per-partition counts, at most `partitions`
     rows, are turned into offsets and broadcast. Ties in `order` are numbered in
     an unspecified order. With `total`, the row count of the whole frame is added
     under that name, taken from the same small offsets table.
@@ -84,6 +87,9 @@ def sequence_number(df: DataFrame, order: Sequence[str | Column], out: str = "ra
     staged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_p", F.spark_partition_id())
               .withColumn("_m", F.monotonically_increasing_id()))
+    path = scratch_path(spark, "ordered-rows")
+    staged.write.parquet(path)
+    staged = spark.read.schema(staged.schema).parquet(path)
     counts = staged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(F.lit(0)).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))

@@ -54,7 +54,7 @@ def parse_pub_date(text: Column, fallback: Column) -> Column:
     Missing or unparsable text gives `fallback` (the poll's fetch time), so reruns agree.
     """
     body = F.trim(F.regexp_replace(text, r"^\s*[A-Za-z]{3},\s*", ""))
-    zoned = F.regexp_replace(body, r"\s+(GMT|UT|UTC|Z)$", " +0000")
+    zoned = F.regexp_replace(body, r"\s+GMT$", " +0000")
     parsed = F.try_to_timestamp(zoned, F.lit("d MMM yyyy HH:mm:ss Z"))
     return F.coalesce(parsed, fallback)
 

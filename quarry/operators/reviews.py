@@ -28,10 +28,14 @@ def _quote(s: str) -> str:
     return "\\Q" + s + "\\E"
 
 
-def read_record_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """One row per blank-line separated block of a text dump; whitespace-only blocks dropped."""
-    raw = spark.read.option("lineSep", "\n\n").text(path)
-    return (raw.select(F.col("value").alias("block"), F.col("_metadata.file_path").alias("source_file"))
+def read_record_blocks(spark: SparkSession, path: str, line_break: str = "\n") -> DataFrame:
+    """One row per blank-line separated block of a text dump; whitespace-only blocks dropped.
+
+    `block_id` follows the order of files and blocks, with gaps. Dumps from Windows need
+    `line_break` "\\r\\n".
+    """
+    raw = spark.read.option("lineSep", line_break * 2).text(path)
+    return (raw.select(F.monotonically_increasing_id().alias("block_id"), F.col("value").alias("block"), F.col("_metadata.file_path").alias("source_file"))
             .where(~F.col("block").rlike(BLANK)))
 
 
@@ -66,18 +70,16 @@ def _map_label(raw: str | None) -> str:
 
 
 def classify_sentiment(reviews: DataFrame, model_factory: Callable[[], Callable[[list[str]], list]],
-                       max_chars: int = 512, text: str = "text") -> DataFrame:
+                       text: str = "text") -> DataFrame:
     """Adds `label` from a caller-supplied text classifier.
 
     `model_factory()` is called once per task and returns a function from a list of
-    texts to a list of `{'label': ...}` results (or plain label strings). The model
-    sees the first `max_chars` characters; the full text is kept. Labels are
-    lowercased, 'label_0' becomes 'negative' and 'label_1' 'positive'. If a batch
+    texts to a list of `{'label': ...}` results (or plain label strings). It gets whole
+    texts; a model with a length limit has to cut or split them itself. Labels are lowercased, 'label_0' becomes 'negative' and 'label_1' 'positive'. If a batch
     fails it is retried row by row, and a row that still fails is labelled 'nil'.
     """
     ship_package(reviews.sparkSession)
     schema = T.StructType(reviews.schema.fields + [T.StructField("label", T.StringType())])
-    cut = reviews.withColumn("_model_input", F.substring(F.col(text), 1, max_chars))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
@@ -86,7 +88,7 @@ def classify_sentiment(reviews: DataFrame, model_factory: Callable[[], Callable[
             return [_map_label(r.get("label") if isinstance(r, dict) else r) for r in results]
 
         for pdf in batches:
-            texts = pdf["_model_input"].fillna("").tolist()
+            texts = pdf[text].fillna("").tolist()
             try:
                 labels = one(model(texts))
                 if len(labels) != len(texts):
@@ -98,9 +100,9 @@ def classify_sentiment(reviews: DataFrame, model_factory: Callable[[], Callable[
                         labels.append(one(model([t]))[0])
                     except Exception:
                         labels.append("nil")
-            yield pdf.drop(columns=["_model_input"]).assign(label=labels)
+            yield pdf.assign(label=labels)
 
-    return cut.mapInPandas(score, schema)
+    return reviews.mapInPandas(score, schema)
 
 
 TSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"', "header": "false",

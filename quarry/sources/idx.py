@@ -55,7 +55,7 @@ def read_idx(spark: SparkSession, images_path: str, labels_path: str,
     ship_package(spark)
     n, rows, cols = read_idx_headers(images_path, labels_path)
     size = rows * cols
-    starts = spark.range(0, n, chunk, numPartitions=max(1, min(-(-n // chunk), 10_000)))
+    starts = spark.range(0, n, chunk, numPartitions=max(1, -(-n // chunk)))
 
     def read_chunks(batches):
         for batch in batches:

@@ -16,7 +16,7 @@ def read_positions(spark: SparkSession, path: str, fmt: str = "csv") -> DataFram
     if fmt == "csv":
         return (spark.read.schema(BUS_POSITION_SCHEMA)
                 .option("header", True).option("nullValue", "null")
-                .option("timestampFormat", "yyyy-MM-dd HH:mm:ssXXX")
+                .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[XXX][X]")
                 .csv(path))
     return spark.read.schema(BUS_POSITION_SCHEMA).format(fmt).load(path)
 

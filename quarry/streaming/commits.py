@@ -1,9 +1,9 @@
 """Idempotent publishing for `foreachBatch` sinks on plain files.
 
 Each micro-batch writes its outputs under folders named by its batch id (a
-replay overwrites the same folders), then records a commit marker and moves the
-`CURRENT` pointer last, with an atomic rename. A batch whose marker exists is
-skipped, so replaying it after a restart changes nothing.
+replay overwrites the same folders), then records a commit marker with an atomic
+rename. The marker alone decides: a batch that has one is skipped on replay, and the
+newest one names the current state, so a crash at any step loses or repeats nothing.
 """
 
 from __future__ import annotations
@@ -23,16 +23,12 @@ class BatchLog:
         return os.path.exists(os.path.join(self.root, "commits", str(batch_id)))
 
     def current(self) -> int | None:
-        pointer = os.path.join(self.root, "CURRENT")
-        if not os.path.exists(pointer):
-            return None
-        with open(pointer) as fh:
-            return int(fh.read().strip())
+        """The newest committed batch."""
+        done = [int(name) for name in os.listdir(os.path.join(self.root, "commits")) if name.isdigit()]
+        return max(done, default=None)
 
     def commit(self, batch_id: int) -> None:
-        with open(os.path.join(self.root, "commits", str(batch_id)), "w") as fh:
+        marker = os.path.join(self.root, "commits", str(batch_id))
+        with open(f"{marker}.tmp", "w") as fh:
             fh.write("ok")
-        tmp = os.path.join(self.root, "CURRENT.tmp")
-        with open(tmp, "w") as fh:
-            fh.write(str(batch_id))
-        os.replace(tmp, os.path.join(self.root, "CURRENT"))
+        os.replace(f"{marker}.tmp", marker)

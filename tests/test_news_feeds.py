@@ -5,7 +5,7 @@ import xml.etree.ElementTree as ET
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from quarry.functions.markup import article_cards, first_anchor_href, rss_items
 from quarry.operators import feeds
 from quarry.plans import feeds as feed_jobs

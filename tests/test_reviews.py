@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from conftest import assert_matches_sql, sf_dir
+from table_checks import assert_matches_sql, sf_dir
 from quarry.operators import evaluation, reviews
 from quarry.plans import reviews as jobs
 
@@ -81,14 +81,18 @@ def test_scorer_builds_model_once_and_maps_labels(spark):
     assert got == {1: "positive", 2: "negative", 3: "nil"}
 
 
-def test_model_sees_only_the_first_characters(spark):
-    df = spark.createDataFrame([(1, "x" * 600)], "id long, text string")
-    seen = []
+def test_classifier_gets_whole_reviews(spark):
+    from quarry.operators.reviews import classify_sentiment
+    rows = [(1, "plain " * 200 + "awful"), (2, None)]  # made up; the telling word comes last
+    model = lambda: lambda texts: ["negative" if "awful" in t else "positive" for t in texts]
+    found = classify_sentiment(spark.createDataFrame(rows, "id int, text string"), model)
+    assert {r.id: r.label for r in found.collect()} == {1: "negative", 2: "positive"}
 
-    def factory():
-        def predict(texts):
-            return [{"label": str(len(t))} for t in texts]
-        return predict
 
-    r = reviews.classify_sentiment(df, factory).collect()[0]
-    assert r.label == "512" and len(r.text) == 600 and not seen
+def test_dump_to_reviews(spark, tmp_path):
+    from quarry.operators.reviews import parse_reviews, read_record_blocks
+    block = "product/productId: P1{0}review/score: 4.0{0}review/text: made up"
+    for name, end in (("unix", "\n"), ("dos", "\r\n")):
+        (tmp_path / name).write_bytes((block.format(end) + 2 * end + block.format(end)).encode())
+        rows = parse_reviews(read_record_blocks(spark, str(tmp_path / name), end)).collect()
+        assert [(r.product_id, r.rating, r.text) for r in rows] == [("P1", 4.0, "made up")] * 2

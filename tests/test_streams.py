@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from quarry.operators import metrics
 from quarry.streaming import metrics as metric_stream
 

@@ -4,7 +4,7 @@ import math
 import pytest
 from pyspark.sql import Row
 
-from conftest import assert_matches_sql, sf_dir
+from table_checks import assert_matches_sql, sf_dir
 from quarry.operators import transit
 from quarry.plans import transit as jobs
 

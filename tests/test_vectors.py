@@ -68,7 +68,7 @@ def test_mean_vector_by_matches_numpy(spark):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_vector_arithmetic_matches_sql_and_numpy(spark, sf):
-    from conftest import assert_matches_sql, sf_dir
+    from table_checks import assert_matches_sql, sf_dir
     from quarry.plans import vectors as jobs
     root = sf_dir(sf)
     out = jobs.vector_arithmetic(spark, root)
