@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 _TWO_LANES = 0x0000000100000001
+#: Of 128 bits. Texts that share 80 % or more of their five-word runs rarely differ in more.
+NEAR_COPY_BITS = 20
 
 
 def _terms(text: Column) -> Column:
@@ -61,8 +63,23 @@ def as_hex(fingerprint: Column, words: int = 2) -> Column:
     return F.concat(*[F.lower(F.lpad(F.hex(fingerprint[i]), 16, "0")) for i in range(words)])
 
 
+def _compared(queries: DataFrame, fingerprints: DataFrame, radius: int, words: int) -> DataFrame:
+    def flat(df: DataFrame, name: str) -> DataFrame:
+        value = F.col(name)
+        return df.select(F.col("fingerprint").alias(name)).distinct().select(
+            name, *[value[i].alias(f"_{name}{i}") for i in range(words)])
+
+    distance = sum((F.bit_count(F.col(f"_query{i}").bitwiseXOR(F.col(f"_fingerprint{i}"))) for i in range(1, words)),
+                   F.bit_count(F.col("_query0").bitwiseXOR(F.col("_fingerprint0"))))
+    # Fingerprints are few bytes but much work: by size alone they would all go to one task.
+    parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (flat(fingerprints, "fingerprint").repartition(parts)
+            .join(F.broadcast(flat(queries, "query")), distance <= radius)
+            .select("query", "fingerprint", distance.alias("distance")))
+
+
 def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int = 3,
-                      blocks: int = 4, words: int = 2) -> DataFrame:
+                      blocks: int | None = 4, words: int = 2) -> DataFrame:
     """(query, fingerprint, distance) for all `fingerprints` within `radius` bits of a query.
 
     Both tables have a `fingerprint` column; each distinct value counts once. The bits are
@@ -70,7 +87,13 @@ def near_fingerprints(queries: DataFrame, fingerprints: DataFrame, radius: int =
     `blocks - radius` blocks whole, so there is a table for every such choice, keyed by the
     chosen blocks, and no near pair is missed. More blocks than radius + 1 give longer keys,
     and so fewer pairs to test.
+
+    A wide radius such as NEAR_COPY_BITS leaves no block long enough to sort out pairs.
+    With `blocks` None every query is compared with every fingerprint instead, at a few
+    machine instructions a pair; the distinct queries are sent to all tasks.
     """
+    if blocks is None:
+        return _compared(queries, fingerprints, radius, words)
     width = 64 * words // blocks
 
     def tables(df: DataFrame, name: str) -> DataFrame:

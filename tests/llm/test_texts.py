@@ -89,6 +89,7 @@ def test_near_fingerprints_match_all_pairs(spark):
     every = queries.distinct().toDF("query").join(values.distinct()).where(
         differing_bits(F.col("query"), F.col("fingerprint")) <= 3).count()
     assert near_fingerprints(queries, values).count() == every > 20
+    assert near_fingerprints(queries, values, blocks=None).count() == every
 
 
 def test_chat_reads_back(spark):
