@@ -139,3 +139,8 @@ def test_scores_to_predictions_match_numpy(spark, activation):
             p = e / e.sum()
         assert np.allclose(out[i].probs, p, rtol=1e-12)
         assert out[i].prediction == int(np.argmax(p))
+
+
+def test_every_experiment_has_rows(spark):
+    rows = jobs.experiment_matrix(spark, sf_dir("sf0.01"), epochs=1).collect()
+    assert len(rows) == 15 and all(r.n_train > 0 and r.n_test > 0 for r in rows)
