@@ -61,6 +61,28 @@ def test_one_shard_is_sequential_sgd(spark):
     assert [h["epoch"] for h in history] == [0, 1]
 
 
+def test_several_shards_are_one_sequence_of_steps(spark):
+    df = _rows(spark).withColumn("models", F.array(F.lit("a")))
+    spec = mlp.MLPSpec(hidden=(5,), lr=0.1, batch_size=4, seed=3)
+    sharded = mlp.shard_training_rows(df, rows_per_shard=15)
+    weights, history = mlp.fit_many(sharded, {"a": spec}, 12, 3, epochs=2)
+    local = sharded.toPandas().sort_values("row_key")
+    assert local.shard.nunique() == 3
+    ws = mlp.init_weights(12, (5,), 3, 3)
+    for epoch in range(2):
+        for shard in mlp.shard_order(range(3), 3, epoch):
+            part = local[local.shard == shard]
+            x = np.stack([np.frombuffer(b, np.uint8) for b in part.data]) / 255.0
+            y, keys = part.label.to_numpy(), part._kh.to_numpy().view(np.uint64)
+            order = np.argsort(mlp._mix(keys, spec.seed * 1_000_003 + epoch), kind="stable")
+            for s in range(0, len(order), 4):
+                b = order[s:s + 4]
+                ws = [w - 0.1 * g for w, g in zip(ws, mlp.gradients(ws, x[b], y[b]))]
+    for a, b in zip(weights["a"], ws):
+        assert np.allclose(a, b, rtol=1e-12, atol=1e-15)
+    assert [h["epoch"] for h in history] == [0, 1]
+
+
 def test_training_is_repeatable_and_independent_of_partitioning(spark):
     df = _rows(spark)
     specs = {"a": mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3), "b": mlp.MLPSpec(hidden=(4,), lr=0.2, seed=4)}
