@@ -1,10 +1,10 @@
 """Byte-pair encoding of whole texts by a rank file, and the way back to bytes.
 
-A text is cut by the vocabulary's split pattern, and each piece is merged on its own. The
-neighbours that may merge wait in a queue of one bucket per rank. Two levels of bit words
-show which buckets hold any, so the lowest set bit is the next rank, and a piece of n bytes
-costs about n steps however long it is. Most pieces are short words that come again and
-again; a bounded cache keeps their tokens.
+A text is cut by the vocabulary's split pattern, and each piece is merged on its own. Pieces not
+met before are merged together, end to end in one linked list. The neighbours that may merge
+wait in a queue of one bucket per rank. Two levels of bit words show which buckets are in use,
+so the lowest set bit is the next rank, and n bytes cost about n steps however long a piece is.
+Most pieces are words that come again and again; a bounded memory keeps their tokens.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from quarry.llm.packing import SPLIT, read_ranks
 from quarry.sources.tables import read_table
 
-_CACHED_PIECES, _CACHED_LENGTH = 1 << 17, 64
-_LONG_TEXT = 1 << 22  # characters from which a text's pieces are not listed at once
+_BLOCK_TEXT, _LONG_TEXT = 1 << 20, 1 << 22  # characters
+_PART_PIECES = 1 << 18
+_KNOWN_BYTES, _ENTRY_BYTES = 1 << 27, 150
 
 
 def vocabulary(ranks: bytes) -> dict[bytes, int]:
@@ -35,98 +36,147 @@ def vocabulary(ranks: bytes) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions waiting by rank; the least rank comes first, and in it the leftmost position."""
+    """Positions in one bucket per rank, each a heap with the leftmost position first."""
 
     def __init__(self, ranks: int):
         self.shift = (ranks.bit_length() + 1) // 2
         self.mask = (1 << self.shift) - 1
         self.top = 0  # bit w: word w has a bit set
-        self.words = [0] * ((ranks >> self.shift) + 1)  # bit r of word w: that rank's bucket holds positions
+        self.words = [0] * ((ranks >> self.shift) + 1)  # bit r of word w: that rank has a bucket
         self.buckets: dict[int, list[int]] = {}
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Gives a rank without a bucket one that holds `positions`, in ascending order."""
+        self.buckets[rank] = positions
         word = rank >> self.shift
         self.words[word] |= 1 << (rank & self.mask)
         self.top |= 1 << word
 
-    def pop(self) -> tuple[int, int]:
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.words[word]
-        lowest = bits & -bits
-        rank = (word << self.shift) + lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
+    def push(self, rank: int, position: int) -> None:
+        bucket = self.buckets.get(rank)
+        if bucket is None:
+            self.open(rank, [position])
+        else:
+            heappush(bucket, position)
+
+    def least(self) -> tuple[int, list[int]]:
+        """The least rank in use and its bucket; buckets found empty are given up. No rank is -1."""
+        while self.top:
+            word = (self.top & -self.top).bit_length() - 1
+            bits = self.words[word]
+            lowest = bits & -bits
+            rank = (word << self.shift) + lowest.bit_length() - 1
+            if self.buckets[rank]:
+                return rank, self.buckets[rank]
             del self.buckets[rank]
             self.words[word] = bits ^ lowest
             if bits == lowest:
                 self.top ^= 1 << word
-        return rank, position
+        return -1, []
 
 
-def merge_pairs(piece: bytes, table: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """Tokens of a piece that is no token itself: the pair of least rank merges first, the leftmost on ties.
+class Merger:
+    """Merges the bytes of pieces into tokens: the pair of least rank first, the leftmost on ties."""
 
-    `queue` must be empty, and is empty again afterwards. A token is known by its first
-    byte's position; `after` and `before` link the positions that still start one. An entry
-    of the queue is stale when its position has another rank by now.
-    """
-    end = len(piece)
-    after, before = array("q", range(1, end + 1)), array("q", range(-1, end - 1))
-    waiting = array("q", [-1]) * end  # rank of the pair that starts here; -1: none
-    for position in range(end - 1):
-        rank = table.get(piece[position:position + 2], -1)
-        if rank >= 0:
-            waiting[position] = rank
-            queue.push(rank, position)
-    while queue.top:
-        rank, first = queue.pop()
-        if waiting[first] != rank:
-            continue
-        second = after[first]
-        third = after[first] = after[second]
-        waiting[second] = waiting[first] = -1
-        if third < end:
-            before[third] = first
-            rank = table.get(piece[first:after[third]], -1)
-            if rank >= 0:
-                waiting[first] = rank
-                queue.push(rank, first)
-        left = before[first]
-        if left >= 0:
-            rank = waiting[left] = table.get(piece[left:third], -1)
-            if rank >= 0:
-                queue.push(rank, left)
-    tokens, position = [], 0
-    while position < end:
-        tokens.append(table[piece[position:after[position]]])
-        position = after[position]
-    return tokens
-
-
-def text_encoder(table: dict[bytes, int], split: str = SPLIT) -> Callable[[str], np.ndarray]:
-    """A function from a text to its token ids; every single byte must be in `table`."""
-    import regex
-    pattern, queue = regex.compile(split), RankQueue(max(table.values()))
-
-    def tokens(piece: str) -> bytes:
-        data = piece.encode()
-        whole = table.get(data)
-        return array("i", merge_pairs(data, table, queue) if whole is None else [whole]).tobytes()
-
-    known = lru_cache(_CACHED_PIECES)(tokens)
-
-    def encode(text: str) -> np.ndarray:
-        pieces = pattern.findall(text) if len(text) < _LONG_TEXT else (m[0] for m in pattern.finditer(text))
-        return np.frombuffer(b"".join([known(piece) if len(piece) <= _CACHED_LENGTH else tokens(piece)
-                                       for piece in pieces]), np.int32)
-
-    return encode
+    def __init__(self, table: dict[bytes, int]):
+        self.table = table
+        self.ranks = max(table.values())
+        self.singles = np.array([table[bytes([b])] for b in range(256)])
+        self.pairs = np.full(1 << 16, -1)
+        for token, rank in table.items():
+            if len(token) == 2:
+                self.pairs[token[0] << 8 | token[1]] = rank
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Each piece's tokens as 32-bit numbers. A piece must not be empty.
+
+        A token is known by its first byte's position; `after` and `before` link the positions that
+        still start one. An entry of the queue is stale when its position has another rank by now.
+        """
+        data, table, queue = b"".join(pieces), self.table, RankQueue(self.ranks)
+        codes, end = np.frombuffer(data, np.uint8).astype(np.int64), len(data)
+        starts = np.cumsum([0, *map(len, pieces)])
+        border = np.zeros(end + 1, np.uint8)  # no pair reaches over the start of a piece
+        border[starts] = 1
+        ranks = np.append(self.pairs[codes[:-1] << 8 | codes[1:]], -1)
+        ranks[border[1:] == 1] = -1
+        order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks < 0):]
+        used, first_use = np.unique(ranks[order], return_index=True)
+        for rank, positions in zip(used.tolist(), np.split(order, first_use[1:])):
+            queue.open(rank, positions.tolist())
+
+        border, after, before = border.tobytes(), array("q", range(1, end + 1)), array("q", range(-1, end))
+        waiting, tokens = array("q", ranks.tobytes()), array("q", self.singles[codes].tobytes())
+        find, push, unseen = table.get, queue.push, set(queue.buckets)
+        while True:
+            rank, bucket = queue.least()
+            if rank < 0:
+                break
+            if rank in unseen:  # drops at once what lower ranks have made stale
+                unseen.remove(rank)
+                bucket[:] = [first for first in bucket if waiting[first] == rank]
+            lowest = rank
+            while bucket and lowest >= rank:  # a new pair may come before the rest of the bucket
+                first = heappop(bucket)
+                if waiting[first] != rank:
+                    continue
+                second = after[first]
+                third = after[first] = after[second]
+                tokens[first], tokens[second] = rank, -1
+                waiting[first] = waiting[second] = -1
+                before[third] = first
+                if not border[third]:
+                    lowest = find(data[first:after[third]], -1)
+                    if lowest >= 0:
+                        waiting[first] = lowest
+                        push(lowest, first)
+                    else:
+                        lowest = rank
+                if not border[first]:
+                    left = before[first]
+                    joint = waiting[left] = find(data[left:third], -1)
+                    if joint >= 0:
+                        push(joint, left)
+                        lowest = min(lowest, joint)
+        found = np.frombuffer(tokens, np.int64)
+        ends = (4 * np.cumsum(np.append(0, found >= 0))[starts]).tolist()
+        ids = found[found >= 0].astype(np.int32).tobytes()
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+
+class TextEncoder:
+    """Turns texts into token ids; every single byte must be in `table`."""
+
+    def __init__(self, table: dict[bytes, int], split: str = SPLIT):
+        import regex
+        self.pattern, self.table, self.merger = regex.compile(split), table, Merger(table)
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def learn(self, pieces: set[str]) -> None:
+        """Makes `known` hold the tokens of all these pieces, if need be in place of others."""
+        if self.held > _KNOWN_BYTES:
+            self.known, self.held = {}, 0
+        fresh = [(piece, piece.encode()) for piece in pieces.difference(self.known)]
+        parts = [(piece, data) for piece, data in fresh if data not in self.table]
+        self.known.update((piece, self.table[data].to_bytes(4, "little")) for piece, data in fresh if data in self.table)
+        if parts:
+            self.known.update(zip((piece for piece, _ in parts), self.merger.merge([data for _, data in parts])))
+        self.held += sum(len(data) + _ENTRY_BYTES for _, data in fresh)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text. The texts' pieces are in memory together, those of a long text in parts."""
+        long = [len(text) > _LONG_TEXT for text in texts]
+        pieces = [[] if apart else self.pattern.findall(text) for text, apart in zip(texts, long)]
+        self.learn(set().union(*pieces))
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        for at in (at for at, apart in enumerate(long) if apart):
+            found, parts = (match[0] for match in self.pattern.finditer(texts[at])), []
+            while part := list(islice(found, _PART_PIECES)):
+                self.learn(set(part))
+                parts.append(b"".join(map(self.known.__getitem__, part)))
+            ids[at] = b"".join(parts)
+        return [np.frombuffer(own, "<i4") for own in ids]
 
 
 def encode_text(text: str | Column, ranks: bytes, split: str = SPLIT) -> Column:
@@ -137,9 +187,16 @@ def encode_text(text: str | Column, ranks: bytes, split: str = SPLIT) -> Column:
     """
     @F.arrow_udf("array<int>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = text_encoder(vocabulary(ranks), split)
+        encoder = TextEncoder(vocabulary(ranks), split)
         for batch in texts:
-            ids = [encode(text.as_py() or "") for text in batch]
+            ids, block, size = [], [], 0
+            for text in batch:
+                block.append(text.as_py() or "")
+                size += len(block[-1])
+                if size > _BLOCK_TEXT:
+                    ids += encoder.encode(block)
+                    block, size = [], 0
+            ids += encoder.encode(block)
             ends = np.cumsum([0, *map(len, ids)])
             yield pa.ListArray.from_arrays(
                 pa.array(ends, pa.int32()),

@@ -2,11 +2,12 @@
 
 import os
 import random
+from heapq import heappop
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.byte_pairs import RankQueue, decode_tokens, encode_text, merge_pairs, text_encoder, vocabulary
+from quarry.llm.byte_pairs import RankQueue, TextEncoder, decode_tokens, encode_text, vocabulary
 from quarry.llm.packing import SPLIT, read_ranks
 
 ODD_TEXTS = [
@@ -27,11 +28,13 @@ def library(ranks):
 
 
 def test_queue_gives_the_least_rank_and_then_the_leftmost_position():
-    draw, queue = random.Random(4), RankQueue(50_000)
+    draw, queue, found = random.Random(4), RankQueue(50_000), []
     entries = [(draw.choice([0, 7, 255, 256, 49_999, 50_000, draw.randrange(50_000)]), draw.randrange(99)) for _ in range(2000)]
     for entry in entries:
         queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries) and not queue.top
+    while (least := queue.least())[0] >= 0:
+        found.append((least[0], heappop(least[1])))
+    assert found == sorted(entries)
 
 
 def test_tokens_equal_those_of_the_library(spark, ranks, library):
@@ -49,14 +52,24 @@ def test_tokens_equal_those_of_the_library(spark, ranks, library):
 
 def test_overlapping_pairs_of_one_rank_merge_from_the_left():
     table = {bytes([b]): b for b in range(256)} | {b"aa": 300, b"aab": 299, b"ba": 301}
-    encode, queue = text_encoder(table), RankQueue(301)
-    assert merge_pairs(b"aaaaa", table, queue) == [300, 300, 97]
-    assert encode("aaab").tolist() == [300, 97, 98] and encode("aab").tolist() == [299]
+    found = [ids.tolist() for ids in TextEncoder(table).encode(["aaaaa", "aaab", "", "aab"])]
+    assert found == [[300, 300, 97], [300, 97, 98], [], [299]]
+
+
+def test_a_new_pair_of_lower_rank_merges_first():
+    singles = {bytes([b]): b for b in range(256)}
+    table = singles | {b"bc": 300, b"abc": 256, b"abcb": 299}
+    assert TextEncoder(table).encode(["abcbc"])[0].tolist() == [299, 99]
 
 
 def test_a_piece_of_a_million_letters(ranks, library):
     text = "".join(random.Random(1).choices("etaoin", k=1_000_000))
-    assert text_encoder(vocabulary(ranks))(text).tolist() == library.encode_ordinary(text)
+    assert TextEncoder(vocabulary(ranks)).encode([text])[0].tolist() == library.encode_ordinary(text)
+
+
+def test_a_text_read_in_parts(ranks, library):
+    text = "".join(random.Random(2).choices(["word ", "Wörter", " ", "\n", "12"], k=1_200_000))
+    assert TextEncoder(vocabulary(ranks)).encode(["x", text, ""])[1].tolist() == library.encode_ordinary(text)
 
 
 def test_decoding_unknown_ids_gives_null(spark, ranks):
