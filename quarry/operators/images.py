@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.ordering import sequence_number
 from quarry.functions.pixels import has_nonzero_byte, planar_to_interleaved, unit_scaled
+from quarry.functions.png import decode_pictures, luminance
 from quarry.session import ship_package
 
 
@@ -98,3 +102,48 @@ def unpack_image_batches(batches: DataFrame, class_names: DataFrame, channels: i
         planar_to_interleaved(F.col("r.records"), channels, height, width).alias("data"))
     return (rows.join(class_names.select("label", "class_name"), "label", "left")
             .select("name", "class_name", "data"))
+
+
+GRAY_TYPE = T.StructType([
+    T.StructField("ok", T.BooleanType()), T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()), T.StructField("pixels", T.ArrayType(T.DoubleType()))])
+
+
+@F.arrow_udf(GRAY_TYPE)
+def gray_pixels(content: pa.Array) -> pa.Array:
+    """PNG bytes of any kind to `(ok, height, width, pixels)`, pixels row by row from 0 to 1."""
+    gray = [None if picture is None else luminance(picture) for picture in decode_pictures(content.to_pylist())]
+    bad = np.array([image is None for image in gray], bool)
+    sizes = [[0 if image is None else image.shape[side] for image in gray] for side in (0, 1)]
+    ends = np.cumsum([0] + [0 if image is None else image.size for image in gray])
+    values = np.concatenate([np.zeros(0), *(image.ravel() for image in gray if image is not None)])
+    pixels = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=pa.array(bad))
+    return pa.StructArray.from_arrays(
+        [pa.array(~bad), *(pa.array(side, pa.int32(), mask=bad) for side in sizes), pixels],
+        names=["ok", "height", "width", "pixels"])
+
+
+def gray_features(files: DataFrame) -> DataFrame:
+    """`(path, ok, height, width, pixels)` for PNG files `(path, content)`.
+
+    Every kind of PNG is read, and equal colours give equal values whichever kind holds them. A file that
+    is null, damaged or no PNG keeps its row with `ok` false and no pixels.
+    """
+    ship_package(files.sparkSession)
+    return files.select("path", F.inline(F.array(gray_pixels(F.col("content")))))
+
+
+def label_conflicts(images: DataFrame) -> DataFrame:
+    """`(image_path, class_name, classes, n_images)` for every image whose picture has several class names.
+
+    A picture is the image's size and exact bytes, known by their SHA-256 digest, so no
+    image bytes are shuffled. `classes` lists its class names in order, `n_images` counts its images.
+    Blank images take no part.
+    """
+    ship_package(images.sparkSession)
+    seen = (images.where(has_nonzero_byte(F.col("data")))
+            .select("image_path", "class_name", F.struct("height", "width", "channels", F.sha2("data", 256)).alias("picture")))
+    conflicts = (seen.groupBy("picture").agg(F.sort_array(F.collect_set("class_name")).alias("classes"),
+                                             F.count(F.lit(1)).alias("n_images"))
+                 .where(F.size("classes") > 1))
+    return seen.join(conflicts, "picture").select("image_path", "class_name", "classes", "n_images")

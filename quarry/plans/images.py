@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import datasets, images
+from quarry.sources.image_folder import decode_folder_files
 from quarry.sources.tables import read_table
 
 VERSION_TAGS = ("v1", "v2", "v3")
@@ -17,6 +18,21 @@ def labelled_images(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "labelled_images")
 
 
+def image_folder_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored image file with its class and RGB pixels; damaged files keep a row."""
+    return decode_folder_files(read_table(spark, root, "image_files")).drop("path")
+
+
+def uploaded_image_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored image file as gray values from 0 to 1, for a model that takes pictures of any kind."""
+    return images.gray_features(read_table(spark, root, "image_files"))
+
+
+def image_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Images whose picture is also filed under another class."""
+    return images.label_conflicts(labelled_images(spark, root))
+
+
 def image_features(spark: SparkSession, root: str) -> DataFrame:
     return images.image_features(labelled_images(spark, root))
 
@@ -142,3 +158,10 @@ ASSIGN_BATCHES_SQL = """
 SELECT image_path, rank, rank // 64 AS batch
 FROM (SELECT image_path, row_number() OVER (ORDER BY image_path) - 1 AS rank FROM labelled_images)
 """
+
+IMAGE_LABEL_CONFLICTS_SQL = """
+WITH p AS (SELECT height, width, channels, data, list_sort(list(DISTINCT class_name)) AS classes, count(*) AS n_images
+           FROM labelled_images WHERE length(replace(hex(data), '0', '')) > 0 GROUP BY 1, 2, 3, 4 HAVING len(classes) > 1)
+SELECT i.image_path, i.class_name, p.classes, p.n_images
+FROM labelled_images i JOIN p USING (height, width, channels, data)
+"""

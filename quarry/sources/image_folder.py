@@ -15,13 +15,12 @@ fuller tasks.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.png import decode_rgb
+from quarry.functions.png import Picture, as_rgb, decode_pictures
 from quarry.operators.images import class_index
 from quarry.session import ship_package
 
@@ -40,19 +39,17 @@ _RGB_ARROW = pa.struct([
 ])
 
 
-def _rgb(content: bytes | None) -> dict:
-    img = decode_rgb(content)
-    if img is None:
+def _rgb(picture: Picture | None) -> dict:
+    if picture is None:
         return {"decoded": False}
-    h, w, c = img.shape
-    return {"decoded": True, "height": h, "width": w, "channels": c,
-            "data": np.ascontiguousarray(img, dtype=np.uint8).tobytes()}
+    h, w, c = (img := as_rgb(picture)).shape
+    return {"decoded": True, "height": h, "width": w, "channels": c, "data": img.tobytes()}
 
 
 @F.arrow_udf(RGB_TYPE)
 def rgb_pixels(content: pa.Array) -> pa.Array:
     """PNG bytes to `(decoded, height, width, channels, data)`, data row-major RGB bytes."""
-    return pa.array([_rgb(c) for c in content.to_pylist()], type=_RGB_ARROW)
+    return pa.array([_rgb(picture) for picture in decode_pictures(content.to_pylist())], type=_RGB_ARROW)
 
 
 def class_of(path: Column) -> Column:

@@ -5,8 +5,10 @@ import zlib
 import numpy as np
 import pytest
 
-from quarry.functions.png import decode_gray, decode_rgb
+from quarry.functions.png import PASSES, as_rgb, decode_gray, decode_pictures, decode_rgb, luminance
+from quarry.plans.images import image_folder_load, uploaded_image_features
 from quarry.sources.image_folder import read_image_folder
+from table_checks import sf_dir
 
 _COLOR = {1: 0, 2: 4, 3: 2, 4: 6}
 
@@ -72,6 +74,77 @@ def test_rgb_decoding_of_every_colour_type():
     assert decode_rgb(_png(rgb)[:-5]) is None and decode_rgb(b"") is None and decode_rgb(None) is None
 
 
+def _stored(levels, color, depth, interlaced, palette=b""):
+    """A PNG of (h, w, channels) raw sample values in the given kind, rows filtered in turn (made up for the test)."""
+    h, w, c = levels.shape
+    raw, unit = b"", max(1, c * depth // 8)
+    for top, left, down, right in PASSES if interlaced else [(0, 0, 1, 1)]:
+        part = levels[top::down, left::right]
+        if not part.size:
+            continue
+        rows = part.reshape(len(part), -1)
+        bits = (rows[:, :, None] >> np.arange(depth)[::-1]) & 1
+        packed = np.packbits(bits.reshape(len(part), -1).astype(np.uint8), axis=1).astype(int)
+        above = np.zeros(packed.shape[1] + unit, int)
+        for y, row in enumerate(packed):
+            line = np.concatenate([np.zeros(unit, int), row])
+            a, b, c_ = line[:-unit], above[unit:], above[:-unit]
+            order = np.abs([b - c_, a - c_, a + b - 2 * c_]).argmin(axis=0)
+            guess = [0 * a, a, b, (a + b) // 2, np.choose(order, [a, b, c_])][y % 5]
+            raw += bytes([y % 5]) + ((row - guess) % 256).astype(np.uint8).tobytes()
+            above = line
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, depth, color, 0, 0, interlaced))
+            + (chunk(b"PLTE", palette) if palette else b"") + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+
+
+@pytest.mark.parametrize("interlaced", [0, 1])
+@pytest.mark.parametrize("size", [(1, 1), (3, 2), (13, 21)])
+def test_one_picture_has_the_same_pixels_in_every_kind(size, interlaced):
+    two = np.random.default_rng(7).integers(0, 2, size=(*size, 1))
+    alpha = np.random.default_rng(8).integers(0, 256, size=(*size, 1))
+    files = [_stored(two * ((1 << depth) - 1), 0, depth, interlaced) for depth in (1, 2, 4, 8, 16)]
+    files += [_stored(two * 255, 0, 8, interlaced), _stored(np.concatenate([two * 255, alpha], 2), 4, 8, interlaced)]
+    files += [_stored(np.repeat(two * top, 3, 2), 2, depth, interlaced) for depth, top in ((8, 255), (16, 65535))]
+    files += [_stored(np.concatenate([np.repeat(two * 255, 3, 2), alpha], 2), 6, 8, interlaced)]
+    files += [_stored(two, 3, depth, interlaced, bytes([0] * 3 + [255] * 3)) for depth in (1, 2, 4, 8)]
+    pictures = decode_pictures([None, *files, b"text"])
+    assert pictures[0] is None and pictures[-1] is None
+    for picture in pictures[1:-1]:
+        assert np.array_equal(luminance(picture), luminance(pictures[1]))
+        assert np.array_equal(as_rgb(picture), np.repeat(two * 255, 3, axis=2))
+
+
+def test_colours_and_palette_places():
+    rng = np.random.default_rng(11)
+    places, colours = rng.integers(0, 5, size=(9, 10, 1)), rng.integers(0, 256, size=(5, 3))
+    palette = colours.astype(np.uint8).tobytes()
+    rgb = colours[places[:, :, 0]]
+    for depth in (4, 8):
+        assert np.array_equal(decode_rgb(_stored(places, 3, depth, 1, palette)), rgb)
+    assert decode_rgb(_stored(places, 3, 4, 0, palette[:12])) is None  # a place beyond the palette
+    assert decode_rgb(_stored(places, 3, 4, 0)) is None
+    value = luminance(decode_pictures([_stored(rgb, 2, 8, 1)])[0])
+    assert np.allclose(value, rgb @ [0.299, 0.587, 0.114] / 255)
+
+
+def test_stored_files_as_features(spark):
+    rows = {r.path: r for r in uploaded_image_features(spark, sf_dir("odd")).collect()}
+    loaded = image_folder_load(spark, sf_dir("odd")).collect()
+    assert len(rows) == len(loaded) > 0 and 0 < sum(r.ok for r in rows.values()) < len(rows)
+    for image in loaded:
+        row = rows["photos/" + image.image_path]
+        assert row.ok == image.decoded and (row.height, row.width) == (image.height, image.width)
+        if row.ok:
+            rgb = np.frombuffer(image.data, np.uint8).reshape(-1, 3)
+            assert np.allclose(row.pixels, rgb @ [0.299, 0.587, 0.114] / 255, atol=1 / 255)
+        else:
+            assert row.pixels is None
+
+
 def _write(path, data):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "wb") as f:
