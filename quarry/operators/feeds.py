@@ -7,14 +7,21 @@ snapshot (the previous one is never overwritten in place).
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.markup import feed_items
+from quarry.functions.markup import entry_texts, feed_items
 from quarry.functions.ordering import previous_in_order
 from quarry.session import ship_package
 
 ARTICLE_COLUMNS = ["link", "title", "summary", "image_url", "pub_date", "source", "image"]
+STORED_FIELDS = [name for name in ARTICLE_COLUMNS if name != "image"]
+ORDER_COLUMNS = ["fetched_at", "poll_id", "position"]
+#: Where an article's fields are in a feed's entries.
+FIELD_PATHS = {"title": "title", "link": "link", "summary": "summary", "pub_date_text": "published",
+               "image_url": "image_urls/0"}
 REQUIRED_FIELDS = ("title", "link", "image", "pub_date", "source")
 
 
@@ -59,45 +66,80 @@ def parse_pub_date(text: Column, fallback: Column) -> Column:
     return F.coalesce(parsed, fallback)
 
 
+def entry_values(polls: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """`(poll_id, position, path, value)`: the text at every path of every entry, NULL where there is none.
+
+    A new provider needs other paths, not other code; see `markup.extract_path` for what a path may say.
+    """
+    ship_package(polls.sparkSession)
+    ok = polls.where(F.col("status") == 200)
+    entries = ok.select("poll_id", F.inline(entry_texts(F.col("body"), list(paths))))
+    named = F.arrays_zip(F.lit(list(paths)).alias("path"), F.col("texts").alias("value"))
+    return entries.select("poll_id", "position", F.inline(named))
+
+
+def mapped_entries(polls: DataFrame, fields: Mapping[str, str] = FIELD_PATHS) -> DataFrame:
+    """`(poll_id, position, ...)` with one column per field, read from the path that `fields` gives it."""
+    ship_package(polls.sparkSession)
+    ok = polls.where(F.col("status") == 200)
+    entries = ok.select("poll_id", F.inline(entry_texts(F.col("body"), list(fields.values()))))
+    return entries.select("poll_id", "position", *(F.get("texts", i).alias(name) for i, name in enumerate(fields)))
+
+
+def usable_images(fetches: DataFrame) -> DataFrame:
+    """Fetched images that can be shown: `(image_url, image)`."""
+    return (fetches.where((F.col("status") == 200) & (F.octet_length("body") > 0))
+            .select(F.col("url").alias("image_url"), F.col("body").alias("image")))
+
+
 def normalize_articles(entries: DataFrame, polls: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Feed items as articles, with the first image URL's fetched bytes attached.
+    """Mapped feed entries as articles, with `has_image` telling whether the image was fetched.
 
-    Keeps `poll_id`, `fetched_at` and `position` for processing order.
+    Keeps `poll_id`, `fetched_at` and `position` for processing order. The image itself joins the
+    articles that are kept, with `attach_images`.
     """
     meta = polls.select("poll_id", "feed_url", "fetched_at")
-    images = (fetches.where((F.col("status") == 200) & (F.octet_length("body") > 0))
-              .select(F.col("url").alias("image_url"), F.col("body").alias("image")))
+    fetched = usable_images(fetches).select("image_url", F.lit(True).alias("_fetched"))
     arts = (entries.join(meta, "poll_id")
-            .select("poll_id", "fetched_at", "position", "title", "link",
-                    F.col("description").alias("summary"),
-                    F.get(F.col("image_urls"), 0).alias("image_url"),
+            .select("poll_id", "fetched_at", "position", "title", "link", "summary", "image_url",
                     parse_pub_date(F.col("pub_date_text"), F.col("fetched_at")).alias("pub_date"),
                     F.col("feed_url").alias("source")))
-    return arts.join(images, "image_url", "left")
+    return arts.join(fetched, "image_url", "left").withColumn("has_image", F.col("_fetched").isNotNull()).drop("_fetched")
 
 
 def validate_articles(articles: DataFrame) -> DataFrame:
-    """Adds `errors` (the required fields that are NULL, in a fixed order) and `accepted`."""
-    checks = [F.when(F.col(f).isNull(), F.lit(f)) for f in REQUIRED_FIELDS]
+    """Adds `errors` (the required fields that are missing, in a fixed order) and `accepted`."""
+    missing = {field: F.col(field).isNull() for field in REQUIRED_FIELDS if field != "image"} | {"image": ~F.col("has_image")}
+    checks = [F.when(missing[field], F.lit(field)) for field in REQUIRED_FIELDS]
     return (articles.withColumn("errors", F.array_compact(F.array(*checks)))
             .withColumn("accepted", F.size("errors") == 0))
 
 
-def upsert_by_link(target: DataFrame | None, batch: DataFrame) -> DataFrame:
+def latest_by_link(articles: DataFrame) -> DataFrame:
+    """The last article of every link, in the order of poll fetch time, poll id and item position.
+
+    `max_by` is a partial aggregate, so a link repeated in many polls is reduced before the shuffle.
+    """
+    fields = [name for name in articles.columns if name != "link"]
+    return (articles.groupBy("link").agg(F.max_by(F.struct(*fields), F.struct(*ORDER_COLUMNS)).alias("a"))
+            .select("link", "a.*"))
+
+
+def attach_images(articles: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The stored columns of articles, each with the bytes of its image."""
+    return articles.drop("image").join(usable_images(fetches), "image_url", "left").select(*ARTICLE_COLUMNS)
+
+
+def upsert_by_link(target: DataFrame | None, batch: DataFrame, fetches: DataFrame) -> DataFrame:
     """The new table state: the last valid article per link replaces every field.
 
-    Processing order is poll fetch time, poll id, then item position; `max_by` is a
-    partial aggregate, so a link repeated in many polls is reduced before the
-    shuffle. Links absent from the batch keep their current row.
+    Links absent from the batch keep their current row.
     """
-    valid = batch.where(F.col("accepted")) if "accepted" in batch.columns else batch
-    order = F.struct("fetched_at", "poll_id", "position")
-    latest = (valid.groupBy("link").agg(F.max_by(F.struct(*ARTICLE_COLUMNS[1:]), order).alias("a"))
-              .select("link", "a.*"))
+    latest = latest_by_link(batch.where("accepted").select(*STORED_FIELDS, *ORDER_COLUMNS))
+    new = attach_images(latest, fetches)
     if target is None:
-        return latest
-    kept = target.select(*ARTICLE_COLUMNS).join(latest.select("link"), "link", "left_anti")
-    return kept.unionByName(latest)
+        return new
+    return target.select(*ARTICLE_COLUMNS).join(latest.select("link"), "link", "left_anti").unionByName(new)
 
 
 def ingest_counts(batch: DataFrame, target: DataFrame | None) -> DataFrame:

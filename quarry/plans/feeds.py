@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import feeds
+from quarry.sources.files import exists, open_file, publish
 from quarry.sources.tables import read_table
 
 
@@ -27,11 +29,21 @@ def feed_entries(spark: SparkSession, root: str) -> DataFrame:
     return feeds.feed_entries(polls(spark, root))
 
 
-def validated_articles(spark: SparkSession, root: str) -> DataFrame:
+#: Paths that show what a feed's entries hold, also where they lead nowhere.
+SAMPLE_PATHS = ("title", "link", "summary", "published", "id", "media_content/0/url", "media_content/1/url",
+                "media_content/0/width", "media_content/url", "title/0")
+
+
+def feed_field_paths(spark: SparkSession, root: str, paths: Sequence[str] = SAMPLE_PATHS) -> DataFrame:
+    """The text at every given path of every feed entry."""
+    return feeds.entry_values(polls(spark, root), paths)
+
+
+def validated_articles(spark: SparkSession, root: str, fields: Mapping[str, str] = feeds.FIELD_PATHS) -> DataFrame:
     """Articles of every item of every changed poll, with their validation result."""
     p = polls(spark, root)
     kept = feeds.changed_polls(p).select("poll_id")
-    entries = feeds.feed_entries(p.join(kept, "poll_id", "left_semi"))
+    entries = feeds.mapped_entries(p.join(kept, "poll_id", "left_semi"), fields)
     return feeds.validate_articles(feeds.normalize_articles(entries, p, fetches(spark, root)))
 
 
@@ -40,11 +52,13 @@ def article_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.upsert_by_link(None, validated_articles(spark, root)).select(*feeds.ARTICLE_COLUMNS)
+    return feeds.upsert_by_link(None, validated_articles(spark, root), fetches(spark, root))
 
 
 def news_front_page(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    return feeds.front_page(feed_ingest_upsert(spark, root), n)
+    """The newest articles; their image bytes are not read into the page."""
+    valid = validated_articles(spark, root).where("accepted")
+    return feeds.front_page(feeds.latest_by_link(valid.select(*feeds.STORED_FIELDS, *feeds.ORDER_COLUMNS)), n)
 
 
 def ingest_and_publish(spark: SparkSession, root: str, out: str, version: str) -> str:
@@ -57,20 +71,16 @@ def ingest_and_publish(spark: SparkSession, root: str, out: str, version: str) -
     """
     current = os.path.join(out, "CURRENT")
     target = None
-    if os.path.exists(current):
-        with open(current) as fh:
-            target = spark.read.parquet(os.path.join(out, "articles", fh.read().strip()))
+    if exists(current):
+        with open_file(current) as file:
+            target = spark.read.parquet(os.path.join(out, "articles", file.read().decode()))
     batch = validated_articles(spark, root)
     path = os.path.join(out, "articles", version)
-    feeds.upsert_by_link(target, batch).select(*feeds.ARTICLE_COLUMNS) \
-        .write.mode("errorifexists").parquet(path)
+    feeds.upsert_by_link(target, batch, fetches(spark, root)).write.mode("errorifexists").parquet(path)
     (batch.where(~F.col("accepted"))
      .select("poll_id", "position", "link", "title", "source", "errors")
      .write.mode("errorifexists").parquet(os.path.join(out, "quarantine", version)))
     feeds.ingest_counts(batch, target).write.mode("errorifexists").parquet(
         os.path.join(out, "counts", version))
-    tmp = current + ".tmp"
-    with open(tmp, "w") as fh:
-        fh.write(version)
-    os.replace(tmp, current)
+    publish(current, version.encode())
     return path

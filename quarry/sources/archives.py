@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import tarfile
 import zipfile
-from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quarry.session import ship_package
+from quarry.sources.files import open_file
 
 MEMBER_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
@@ -25,33 +25,25 @@ _ARROW = pa.schema([("archive", pa.string()), ("member", pa.string()),
                     ("length", pa.int64()), ("content", pa.binary())])
 
 
-def _local(path: str) -> str:
-    parsed = urlparse(path)
-    return unquote(parsed.path) if parsed.scheme in ("file", "") else path
-
-
 def _members(path: str, batch_rows: int = 256):
     name = path.rstrip("/").rsplit("/", 1)[-1]
     rows: list[tuple] = []
-    local = _local(path)
-    if zipfile.is_zipfile(local):
-        with zipfile.ZipFile(local) as zf:
-            for info in zf.infolist():
-                if not info.is_dir():
-                    data = zf.read(info)
-                    rows.append((name, info.filename, len(data), data))
-                    if len(rows) >= batch_rows:
-                        yield rows
-                        rows = []
-    else:
-        with tarfile.open(local, mode="r:*") as tf:
-            for info in tf:
-                if info.isreg():
-                    data = tf.extractfile(info).read()
-                    rows.append((name, info.name, len(data), data))
-                    if len(rows) >= batch_rows:
-                        yield rows
-                        rows = []
+
+    def contents(file):
+        if zipfile.is_zipfile(file):
+            with zipfile.ZipFile(file) as zf:
+                yield from ((info.filename, zf.read(info)) for info in zf.infolist() if not info.is_dir())
+        else:
+            file.seek(0)
+            with tarfile.open(fileobj=file, mode="r:*") as tf:
+                yield from ((info.name, tf.extractfile(info).read()) for info in tf if info.isreg())
+
+    with open_file(path) as file:
+        for member, data in contents(file):
+            rows.append((name, member, len(data), data))
+            if len(rows) >= batch_rows:
+                yield rows
+                rows = []
     if rows:
         yield rows
 

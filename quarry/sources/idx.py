@@ -4,12 +4,11 @@ An image file is a 16-byte header (magic 2051, count, rows, cols) followed by
 count x rows x cols unsigned bytes; a label file is an 8-byte header (magic
 2049, count) followed by one byte per sample. Only the headers are read on the
 driver. Each task reads one index range from both files, so images and labels are
-paired by position without a join. Paths must be on storage every executor sees.
+paired by position without a join. Paths may be storage URLs; every executor must see them.
 """
 
 from __future__ import annotations
 
-import os
 import struct
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import ship_package
+from quarry.sources.files import open_file
 
 IMAGE_MAGIC = 2051
 LABEL_MAGIC = 2049
@@ -32,19 +32,21 @@ IDX_SCHEMA = T.StructType([
 
 def read_idx_headers(images_path: str, labels_path: str) -> tuple[int, int, int]:
     """Validates both headers and file sizes; returns (count, rows, cols)."""
-    with open(images_path, "rb") as f:
+    with open_file(images_path) as f:
         magic, n, rows, cols = struct.unpack(">IIII", f.read(16))
+        image_bytes = f.size()
     if magic != IMAGE_MAGIC:
         raise ValueError(f"bad image magic {magic}")
-    with open(labels_path, "rb") as f:
+    with open_file(labels_path) as f:
         lmagic, ln = struct.unpack(">II", f.read(8))
+        label_bytes = f.size()
     if lmagic != LABEL_MAGIC:
         raise ValueError(f"bad label magic {lmagic}")
     if n != ln:
         raise ValueError(f"image count {n} differs from label count {ln}")
-    if os.path.getsize(images_path) != 16 + n * rows * cols:
+    if image_bytes != 16 + n * rows * cols:
         raise ValueError("image file size does not match its header")
-    if os.path.getsize(labels_path) != 8 + n:
+    if label_bytes != 8 + n:
         raise ValueError("label file size does not match its header")
     return n, rows, cols
 
@@ -61,10 +63,10 @@ def read_idx(spark: SparkSession, images_path: str, labels_path: str,
         for batch in batches:
             for start in batch.column(0).to_pylist():
                 count = min(chunk, n - start)
-                with open(images_path, "rb") as f:
+                with open_file(images_path) as f:
                     f.seek(16 + start * size)
                     pixels = np.frombuffer(f.read(count * size), dtype=np.uint8)
-                with open(labels_path, "rb") as f:
+                with open_file(labels_path) as f:
                     f.seek(8 + start)
                     labels = np.frombuffer(f.read(count), dtype=np.uint8)
                 if pixels.size != count * size or labels.size != count:

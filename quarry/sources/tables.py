@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import ship_package
+from quarry.session import scratch_path, ship_package
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,3 +20,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     ship_package(spark)
     return spark.read.parquet(table_path(root, name))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written as Parquet below `spark.checkpoint.dir`, then read back.
+
+    This cuts the lineage: a lost executor then costs a re-read of finished files, and what
+    `df` does on the way, such as asking a server, is done once.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,11 +3,14 @@
 Every micro-batch: keeps the polls whose validator changed (the last validator of
 every feed is carried between batches as a small state table), parses and
 normalises their items, validates them, quarantines the rejected ones, and
-publishes a new articles snapshot. The snapshot keeps each article's processing
-order (poll time, poll id, item position), and a link keeps the article latest in
-that order whichever batch brought it, so the final table does not depend on how
+merges the others into the articles table. The table lies in buckets by link. A batch
+writes new files only for the buckets of its own links, and its commit marker says
+which batch wrote each bucket last, so small batches stay cheap however long the table is.
+Articles keep their processing order (poll time, poll id, item position), and a link keeps the
+article latest in that order whichever batch brought it, so the final table does not depend on how
 the stream was cut. Outputs of a batch are keyed by its id and published only
-through `BatchLog`, so a replay after a restart changes nothing.
+through `BatchLog`, so a replay after a restart changes nothing. Images
+join the new articles after these are merged, so their bytes pass through no aggregation.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 from quarry.streaming.commits import BatchLog
 
-ORDER_COLUMNS = ["fetched_at", "poll_id", "position"]
+BUCKETS = 64
+_STORED = "link string, title string, summary string, image_url string, pub_date timestamp, source string, " \
+          "image binary, fetched_at timestamp, poll_id long, position int"
 
 
 def _changed(batch: DataFrame, state: DataFrame | None) -> DataFrame:
@@ -53,32 +58,51 @@ def _last_validators(batch: DataFrame, state: DataFrame | None) -> DataFrame:
     return last.select("s.poll_id", "feed_url", "s.fetched_at", "s.token")
 
 
+def stored_articles(spark: SparkSession, log: BatchLog, buckets: dict[str, int]) -> DataFrame:
+    """The articles in the given buckets; `buckets` names the batch that wrote each one last."""
+    paths = [f"{log.path('articles', batch_id)}/bucket={bucket}" for bucket, batch_id in buckets.items()]
+    return spark.read.schema(_STORED).parquet(*paths) if paths else spark.createDataFrame([], _STORED)
+
+
+def merge_articles(spark: SparkSession, new: DataFrame, batch_id: int, fetches: DataFrame, log: BatchLog,
+                   buckets: dict[str, int]) -> dict[str, int]:
+    """Writes the buckets that hold links of `new` anew, and returns which batch wrote each bucket last."""
+    bucket = F.pmod(F.xxhash64("link"), F.lit(BUCKETS)).cast("int")
+    new = feeds.latest_by_link(new).persist()
+    touched = [str(row[0]) for row in new.select(bucket).distinct().collect()]
+    old = stored_articles(spark, log, {name: buckets[name] for name in touched if name in buckets})
+    order = F.struct(*feeds.ORDER_COLUMNS)
+    known = old.select("link", order.alias("known"))
+    newer = new.join(known, "link", "left").where(F.col("known").isNull() | (order > F.col("known"))).drop("known")
+    kept = old.join(newer.select("link"), "link", "left_anti")
+    with_images = newer.join(feeds.usable_images(fetches), "image_url", "left")
+    (kept.unionByName(with_images).withColumn("bucket", bucket)
+     .write.mode("overwrite").partitionBy("bucket").parquet(log.path("articles", batch_id)))
+    new.unpersist()
+    return buckets | dict.fromkeys(touched, batch_id)
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetches: DataFrame,
                   log: BatchLog) -> None:
     if log.committed(batch_id):
         return
     previous = log.current()
     state = spark.read.parquet(log.path("state", previous)) if previous is not None else None
-    target = spark.read.parquet(log.path("articles", previous)) if previous is not None else None
+    buckets = log.notes(previous)["buckets"] if previous is not None else {}
     batch = batch.persist()
     kept = _changed(batch, state).select("poll_id")
     polls = batch.join(kept, "poll_id", "left_semi")
     arts = feeds.validate_articles(
-        feeds.normalize_articles(feeds.feed_entries(polls), batch, fetches)).persist()
+        feeds.normalize_articles(feeds.mapped_entries(polls), batch, fetches)).persist()
     (arts.where(~F.col("accepted"))
      .select("poll_id", "position", "link", "title", "source", "errors")
      .write.mode("overwrite").parquet(log.path("quarantine", batch_id)))
-    valid = arts.where(F.col("accepted")).select(*feeds.ARTICLE_COLUMNS, *ORDER_COLUMNS)
-    merged = valid if target is None else target.unionByName(valid)
-    latest = (merged.groupBy("link")
-              .agg(F.max_by(F.struct(*[c for c in merged.columns if c != "link"]),
-                            F.struct(*ORDER_COLUMNS)).alias("a"))
-              .select("link", "a.*"))
-    latest.write.mode("overwrite").parquet(log.path("articles", batch_id))
+    valid = arts.where("accepted").select(*feeds.STORED_FIELDS, *feeds.ORDER_COLUMNS)
+    buckets = merge_articles(spark, valid, batch_id, fetches, log, buckets)
     _last_validators(batch, state).write.mode("overwrite").parquet(log.path("state", batch_id))
     arts.unpersist()
     batch.unpersist()
-    log.commit(batch_id)
+    log.commit(batch_id, {"buckets": buckets})
 
 
 def run_feed_stream(spark: SparkSession, source_dir: str, fetches: DataFrame, out: str,
@@ -101,11 +125,10 @@ def run_feed_stream(spark: SparkSession, source_dir: str, fetches: DataFrame, ou
 
 
 def current_articles(spark: SparkSession, log: BatchLog) -> DataFrame:
+    """The articles table as of the newest committed batch."""
     current = log.current()
-    if current is None:
-        return spark.createDataFrame([], "link string, title string, summary string, image_url string, "
-                                         "pub_date timestamp, source string, image binary")
-    return spark.read.parquet(log.path("articles", current)).select(*feeds.ARTICLE_COLUMNS)
+    buckets = log.notes(current)["buckets"] if current is not None else {}
+    return stored_articles(spark, log, buckets).select(*feeds.ARTICLE_COLUMNS)
 
 
 def feed_stream_upsert(spark: SparkSession, root: str) -> DataFrame:

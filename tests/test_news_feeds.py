@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from table_checks import sf_dir
-from quarry.functions.markup import article_cards, first_anchor_href, rss_items
+from quarry.functions.markup import article_cards, extract_path, first_anchor_href, rss_items
 from quarry.operators import feeds
 from quarry.plans import feeds as feed_jobs
 from quarry.plans import news as news_jobs
@@ -215,6 +215,30 @@ def test_ingest_upsert_and_front_page_match_replay(spark, sf):
     assert [r.rank for r in front] == list(range(1, len(top) + 1))
 
 
+@pytest.mark.parametrize("sf", SF)
+def test_values_at_field_paths(spark, sf):
+    expected = {}
+    for poll in _rows(sf, "feed_polls"):
+        body = poll["body"] if poll["status"] == 200 else None
+        for position, item in enumerate(rss_items(body)):
+            node = ET.fromstring(body).find("channel").findall("item")[position]
+            contents = [child for child in node if child.tag.endswith("}content")]
+            guid = node.find("guid")
+            values = [item["title"], item["link"], item["description"], item["pub_date_text"],
+                      None if guid is None else "".join(guid.itertext()),
+                      *(contents[i].get("url") if len(contents) > i else None for i in (0, 1)),
+                      contents[0].get("width") if contents else None, None, None]
+            expected |= {(poll["poll_id"], position, path): value for path, value in zip(feed_jobs.SAMPLE_PATHS, values)}
+    found = {(r.poll_id, r.position, r.path): r.value for r in feed_jobs.feed_field_paths(spark, sf_dir(sf)).collect()}
+    assert found == expected and any(found.values())
+
+
+def test_paths_that_do_not_fit_lead_nowhere():
+    entry = {"a": [{"b": ""}, "text"], "0": "zero", "": "unnamed"}
+    paths = {"a/0/b": "", "a/1": "text", "a/2": None, "a": None, "a/b": None, "0": None, "": "unnamed", "a/1/0": None, "a/²": None}
+    assert {path: extract_path(entry, path) for path in paths} == paths
+
+
 def test_rss_parsing_edges():
     # A made-up feed: CDATA with padding, a repeated title, an empty media url and a
     # second namespace.

@@ -123,6 +123,29 @@ def test_feed_stream_equals_batch_across_cuts_and_restart(spark, tmp_out):
     assert last >= 3
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_links(spark, tmp_out):
+    from quarry.streaming import feeds as feed_stream
+    from quarry.streaming.commits import BatchLog
+    log = BatchLog(f"file://{tmp_out}")
+    fetches = spark.createDataFrame([("u", 200, b"image")], "url string, status int, body binary")
+    columns = "link string, title string, summary string, image_url string, pub_date timestamp, source string, " \
+              "fetched_at timestamp, poll_id long, position int"
+    when = dt.datetime(2025, 1, 1)
+
+    def articles(links, title, hour):
+        rows = [(link, title, None, "u", when, "s", when + dt.timedelta(hours=hour), hour, 0) for link in links]
+        return spark.createDataFrame(rows, columns)
+
+    first = feed_stream.merge_articles(spark, articles([f"l{i}" for i in range(500)], "old", 5), 0, fetches, log, {})
+    second = feed_stream.merge_articles(spark, articles(["l7"], "new", 6), 1, fetches, log, first)
+    third = feed_stream.merge_articles(spark, articles(["l8", "l7"], "late", 4), 2, fetches, log, second)
+    assert len(first) == feed_stream.BUCKETS and list(second.values()).count(1) == 1
+    assert len(os.listdir(f"{tmp_out}/articles/batch_id=1")) == 1 + len({"_SUCCESS", "._SUCCESS.crc"})
+    rows = {row.link: row for row in feed_stream.stored_articles(spark, log, third).collect()}
+    assert len(rows) == 500 and rows["l7"].title == "new" and rows["l8"].title == "old"
+    assert {bytes(row.image) for row in rows.values()} == {b"image"}
+
+
 def test_news_stream_equals_batch_across_cuts(spark, tmp_out):
     from quarry.plans import news as news_jobs
     from quarry.streaming import news as news_stream
