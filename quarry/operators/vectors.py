@@ -7,9 +7,8 @@ vectors are aligned by a join on `idx`; Spark shuffles both sides on the index
 ever gathered on the driver or in one task. Dot products are ordinary sums with
 partial aggregation on every task.
 
-Vectors are aligned with a full outer join. An index present in only one vector
-gives NULL in element-wise results and makes the dot product NULL, so vectors of
-different shapes are visible in the result instead of being silently truncated.
+Elements pair by equal index. An index that only one vector holds makes no pair; `unpaired_positions`
+counts these, so vectors of different shapes do not go unnoticed.
 
 Vectors that are small enough to sit in one row are array columns; the `array_*`
 functions work on them with higher-order SQL functions, inside whole-stage code
@@ -29,15 +28,31 @@ def vector_frame(spark: SparkSession, values, start: int = 0) -> DataFrame:
 
 
 def align_by_index(a: DataFrame, b: DataFrame) -> DataFrame:
-    """`(idx, a, b)`: the values of both vectors at every index either one holds."""
-    left = a.select(F.col("idx"), F.col("value").alias("a"))
-    right = b.select(F.col("idx"), F.col("value").alias("b"))
-    return left.join(right, "idx", "full_outer")
+    """`(idx, a, b, in_a, in_b)`: the values at every index that either vector holds, and which one holds it."""
+    left = a.select("idx", F.col("value").alias("a"), F.lit(True).alias("in_a"))
+    right = b.select("idx", F.col("value").alias("b"), F.lit(True).alias("in_b"))
+    return left.join(right, "idx", "full_outer").select(
+        "idx", "a", "b", *(F.coalesce(side, F.lit(False)).alias(side) for side in ("in_a", "in_b")))
+
+
+def unpaired_positions(aligned: DataFrame) -> int:
+    """How many positions only one of the vectors holds."""
+    return aligned.where("NOT (in_a AND in_b)").count()
+
+
+def add_pairs(aligned: DataFrame) -> DataFrame:
+    return aligned.where("in_a AND in_b").select("idx", (F.col("a") + F.col("b")).alias("value"))
+
+
+def dot_pairs(aligned: DataFrame) -> DataFrame:
+    """One row `(dot, n)` over the `n` pairs; without pairs `dot` is 0."""
+    return aligned.where("in_a AND in_b").agg(
+        F.coalesce(F.sum(F.col("a") * F.col("b")), F.lit(0.0)).alias("dot"), F.count(F.lit(1)).alias("n"))
 
 
 def vector_add(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Element-wise sum `(idx, value)`; NULL where either vector lacks the index."""
-    return align_by_index(a, b).select("idx", (F.col("a") + F.col("b")).alias("value"))
+    """Element-wise sum `(idx, value)` over the pairs."""
+    return add_pairs(align_by_index(a, b))
 
 
 def vector_scale(a: DataFrame, scale: float = 5.0) -> DataFrame:
@@ -46,17 +61,8 @@ def vector_scale(a: DataFrame, scale: float = 5.0) -> DataFrame:
 
 
 def vector_dot(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row `(dot, n)`: the sum of element products over `n` aligned indexes.
-
-    `dot` is NULL when an index is held by only one of the vectors.
-    """
-    left = a.select("idx", F.col("value").alias("a"), F.lit(True).alias("_in_a"))
-    right = b.select("idx", F.col("value").alias("b"), F.lit(True).alias("_in_b"))
-    aligned = left.join(right, "idx", "full_outer")
-    unmatched = F.count(F.when(F.col("_in_a").isNull() | F.col("_in_b").isNull(), 1))
-    return aligned.agg(F.when(unmatched > 0, F.lit(None).cast("double"))
-                       .otherwise(F.sum(F.col("a") * F.col("b"))).alias("dot"),
-                       F.count(F.lit(1)).alias("n"))
+    """One row `(dot, n)`: the sum of element products over the `n` pairs."""
+    return dot_pairs(align_by_index(a, b))
 
 
 def array_dot(a: Column, b: Column) -> Column:

@@ -1,4 +1,7 @@
-"""Vector arithmetic over stored embeddings: each vector against the mean of its class.
+"""Vector arithmetic: two long vectors stored one element per row, and embeddings against their class means.
+
+The long vectors are paired once; sum, dot product and the count of positions without a partner all
+read the stored pairs.
 
 Every embedding is paired with its class mean, the natural partner for a
 nearest-centroid score. Per pair the job reports the dot product and the
@@ -9,11 +12,29 @@ label, whose small side of one mean per class the adaptive planner broadcasts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import vectors
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
+
+log = logging.getLogger(__name__)
+
+
+def long_vector_operations(spark: SparkSession, root: str, scale: float = 5.0) -> DataFrame:
+    """`(operation, idx, value)`: sum per pair, first vector scaled, and the dot product with no `idx`.
+
+    Logs how many positions have no partner.
+    """
+    a, b = (read_table(spark, root, name) for name in ("long_vector_a", "long_vector_b"))
+    aligned = stored(vectors.align_by_index(a, b), "vector-pairs")
+    log.info("%d positions have no partner", vectors.unpaired_positions(aligned))
+    row = lambda operation, rows: rows.select(F.lit(operation).alias("operation"), "idx", "value")
+    dot = vectors.dot_pairs(aligned).select(F.lit(None).cast("long").alias("idx"), F.col("dot").alias("value"))
+    return (row("add", vectors.add_pairs(aligned)).unionByName(row("scale", vectors.vector_scale(a, scale)))
+            .unionByName(row("dot", dot)))
 
 
 def vector_arithmetic(spark: SparkSession, root: str, scale: float = 5.0) -> DataFrame:
@@ -54,3 +75,10 @@ SELECT vec_id, label, n AS class_size,
        list_transform(embedding, lambda x: x::DOUBLE * 5.0) AS scaled
 FROM j
 """
+
+LONG_VECTOR_OPERATIONS_SQL = """
+WITH p AS (SELECT idx, a.value AS a, b.value AS b FROM long_vector_a a JOIN long_vector_b b USING (idx))
+SELECT 'add' AS operation, idx, a + b AS value FROM p
+UNION ALL SELECT 'scale', idx, 5.0 * value FROM long_vector_a
+UNION ALL SELECT 'dot', NULL, coalesce(sum(a * b), 0) FROM p
+"""

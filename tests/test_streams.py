@@ -123,6 +123,28 @@ def test_feed_stream_equals_batch_across_cuts_and_restart(spark, tmp_out):
     assert last >= 3
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_fleet_positions_match_sql(spark, sf):
+    from table_checks import assert_matches_sql
+    from quarry.streaming import transit
+    assert_matches_sql(transit.live_fleet_positions(spark, sf_dir(sf)), sf_dir(sf), transit.LIVE_FLEET_POSITIONS_SQL)
+
+
+def test_fleet_positions_across_cuts_and_restart(spark, tmp_out):
+    from quarry.streaming import transit
+    reports = spark.read.parquet(f"{sf_dir('sf0.001')}/bus_positions.parquet")
+    land, out = os.path.join(tmp_out, "land"), os.path.join(tmp_out, "out")
+    names = _land(spark, reports, "longitude", land, 4)  # far from the order of time
+    os.rename(names[3], names[3] + ".later")
+    transit.run_position_stream(spark, land, out, max_files_per_trigger=1)
+    early = transit.current_positions(spark, out).count()
+    os.rename(names[3] + ".later", names[3])
+    transit.run_position_stream(spark, land, out, max_files_per_trigger=1)
+    found = sorted(map(tuple, transit.current_positions(spark, out).collect()))
+    expected = transit.latest_reports(reports).select("vehicle_id", "report.*").collect()
+    assert 0 < early <= len(found) and found == sorted(map(tuple, expected))
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_links(spark, tmp_out):
     from quarry.streaming import feeds as feed_stream
     from quarry.streaming.commits import BatchLog

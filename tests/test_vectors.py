@@ -31,12 +31,13 @@ def test_dot_add_scale_match_numpy(pair):
     assert np.allclose(_as_array(vectors.vector_scale(va, 5)), a * 5, rtol=0, atol=0)
 
 
-def test_mismatched_indexes_are_visible(spark):
+def test_positions_without_a_partner_make_no_pair(spark):
     a = _vec(spark, [1.0, 2.0, 3.0])
     b = _vec(spark, [10.0, 20.0], start=1)
-    assert vectors.vector_dot(a, b).first().dot is None
-    added = {r.idx: r.value for r in vectors.vector_add(a, b).collect()}
-    assert added == {0: None, 1: 12.0, 2: 23.0}
+    assert tuple(vectors.vector_dot(a, b).first()) == (80.0, 2)
+    assert {r.idx: r.value for r in vectors.vector_add(a, b).collect()} == {1: 12.0, 2: 23.0}
+    assert vectors.unpaired_positions(vectors.align_by_index(a, b)) == 1
+    assert tuple(vectors.vector_dot(a, b.where("idx > 5")).first()) == (0.0, 0)
 
 
 def test_null_element_is_not_a_missing_index(spark):
@@ -46,6 +47,13 @@ def test_null_element_is_not_a_missing_index(spark):
     assert row.n == 2 and row.dot == 2.0
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_long_vectors_match_sql(spark, sf):
+    from table_checks import assert_matches_sql, sf_dir
+    from quarry.plans import vectors as jobs
+    assert_matches_sql(jobs.long_vector_operations(spark, sf_dir(sf)), sf_dir(sf), jobs.LONG_VECTOR_OPERATIONS_SQL)
+
+
 def test_array_columns(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0], [4.0, 5.0, 6.0]), ([1.0], [1.0, 2.0]), ([], [])],
                                "a array<double>, b array<double>")
