@@ -176,19 +176,50 @@ def test_news_stream_equals_batch_across_cuts(spark, tmp_out):
     fetches = spark.read.parquet(f"{root}/image_fetches.parquet")
     land, out = os.path.join(tmp_out, "land"), os.path.join(tmp_out, "out")
     _land(spark, pages, "fetched_at", land, 5)
-    log = news_stream.run_news_stream(spark, land, fetches, out, max_files_per_trigger=1,
-                                      schema=pages.schema)
-    got = sorted(map(tuple, news_stream.stream_counts(spark, log).collect()))
+    run = lambda: news_stream.run_news_stream(spark, land, fetches, out, max_files_per_trigger=1, schema=pages.schema)
+    log = run()
+    got = sorted(map(tuple, news_stream.stream_counts(spark, log, fetches).collect()))
     expected = sorted(map(tuple, news_jobs.scrape_counts(spark, root).collect()))
     assert got == expected
-    caps = sorted((r.caption, r.datetime, r.img_url, r.snapshot_id, r.image_size)
-                  for r in news_stream.stream_captions(spark, log).collect())
     exp_caps = sorted(map(tuple, news_jobs.news_scrape_insert_new(spark, root).collect()))
-    assert caps == exp_caps
+
+    def captions():
+        return sorted((r.caption, r.datetime, r.img_url, r.snapshot_id, r.image_size)
+                      for r in news_stream.stream_captions(spark, log, fetches).collect())
+
+    assert captions() == exp_caps
+    # A made-up page of the next day settles all home pages, also after a restart.
+    day = pages.orderBy(F.desc("fetched_at")).limit(1).selectExpr(
+        "-1L AS snapshot_id", "'x' AS url", "fetched_at + INTERVAL 1 DAY AS fetched_at", "status", "'' AS html")
+    _land(spark, day, "fetched_at", os.path.join(tmp_out, "next"), 1)
+    os.rename(os.path.join(tmp_out, "next", "part-000.parquet"), os.path.join(land, "part-999.parquet"))
+    run()
+    assert sorted(map(tuple, news_stream.stream_counts(spark, log, fetches).collect())) == expected
+    assert captions() == exp_caps
     images = {r.caption_id: bytes(r.image_data) for r in
               spark.read.parquet(os.path.join(out, "images")).collect()}
     bodies = {r.url: bytes(r.body) for r in fetches.where("status = 200").collect()}
-    for r in news_stream.stream_captions(spark, log).collect():
+    for r in news_stream.stream_captions(spark, log, fetches).collect():
         assert images[r.caption_id] == bodies[r.img_url]
     outbox = spark.read.parquet(os.path.join(out, "outbox")).collect()
     assert {r.snapshot_id for r in outbox} == {c[0] for c in got if c[2] > 0}
+
+
+@pytest.mark.parametrize("cut", [1, 2, 3, 4])
+def test_the_earlier_home_page_gets_a_shared_story(spark, tmp_out, cut):
+    """Made-up pages: two home pages share a story, and the later one's section page is fetched first."""
+    from quarry.streaming import news as news_stream
+    from quarry.streaming.commits import BatchLog
+    home = "<a href='./{}'>top stories</a>"
+    story = ("<article><figure><img src='.image'></figure><a>One story</a><time datetime='t'></time></article>")
+    start = dt.datetime(2025, 1, 1)
+    pages = [(1, "https://a.example/", 0, home.format("s")), (2, "https://b.example/", 100, home.format("s")),
+             (4, "https://b.example/s", 105, story), (3, "https://a.example/s", 200, story)]
+    rows = [(i, url, start + dt.timedelta(seconds=after), 200, html) for i, url, after, html in pages]
+    fetches = spark.createDataFrame([(f"https://{site}.example/image", 200, b"x") for site in "ab"],
+                                    "url string, status int, body binary")
+    log = BatchLog(tmp_out)
+    for batch_id, part in enumerate((rows[:cut], rows[cut:])):
+        batch = spark.createDataFrame(part, "snapshot_id long, url string, fetched_at timestamp, status int, html string")
+        news_stream.process_batch(spark, batch, batch_id, fetches, log)
+    assert sorted(map(tuple, news_stream.stream_counts(spark, log, fetches).collect())) == [(1, 1, 1), (2, 1, 0)]
