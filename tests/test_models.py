@@ -40,56 +40,42 @@ def _rows(spark, n=40, classes=3):
     return spark.createDataFrame(rows, "row_key string, label int, data binary, models array<string>")
 
 
-def test_one_shard_is_sequential_sgd(spark):
-    df = _rows(spark)
+@pytest.mark.parametrize("step_rows", [1000, 40, 15])
+def test_training_is_sequential_sgd_on_a_sample(spark, step_rows):
+    """The same rule holds where all rows take part in the steps and where some do not."""
+    df = _rows(spark).withColumn("models", F.array(F.lit("a")))
     spec = mlp.MLPSpec(hidden=(5,), lr=0.1, batch_size=4, seed=3)
-    sharded = mlp.shard_training_rows(df.withColumn("models", F.array(F.lit("a"))))
-    weights, history = mlp.fit_many(sharded, {"a": spec}, 12, 3, epochs=2)
-    local = df.toPandas().sort_values("row_key")
-    x = np.stack([np.frombuffer(b, np.uint8) for b in local.data]) / 255.0
-    y = local.label.to_numpy()
-    keys = np.array([r.h for r in df.select(F.xxhash64("row_key").alias("h")).orderBy("row_key").collect()],
-                    dtype=np.int64).view(np.uint64)
+    fitted = mlp.fit_many(df, {"a": spec}, 12, 3, epochs=2, step_rows=step_rows, every_epoch=True)
+    rows = df.withColumn("h", F.xxhash64("row_key")).orderBy("row_key").collect()
+    taken = [row for row in rows if (row.h + 2 ** 63) / 2 ** 64 <= min(1, step_rows / 40)]
+    assert len(taken) == 40 if step_rows >= 40 else 5 < len(taken) < 30
+    x = np.stack([np.frombuffer(row.data, np.uint8) for row in taken]) / 255.0
+    y, keys = np.array([row.label for row in taken]), np.array([row.h for row in taken]).view(np.uint64)
+    whole = np.stack([np.frombuffer(row.data, np.uint8) for row in rows]) / 255.0
+    labels = np.array([row.label for row in rows])
+    scores = mlp.evaluate(df.repartition(3), fitted, 12)
     ws = mlp.init_weights(12, (5,), 3, 3)
     for epoch in range(2):
         order = np.argsort(mlp._mix(keys, spec.seed * 1_000_003 + epoch), kind="stable")
         for s in range(0, len(order), 4):
             b = order[s:s + 4]
             ws = [w - 0.1 * g for w, g in zip(ws, mlp.gradients(ws, x[b], y[b]))]
-    for a, b in zip(weights["a"], ws):
-        assert np.allclose(a, b, rtol=1e-12, atol=1e-15)
-    assert [h["epoch"] for h in history] == [0, 1]
-
-
-def test_several_shards_are_one_sequence_of_steps(spark):
-    df = _rows(spark).withColumn("models", F.array(F.lit("a")))
-    spec = mlp.MLPSpec(hidden=(5,), lr=0.1, batch_size=4, seed=3)
-    sharded = mlp.shard_training_rows(df, rows_per_shard=15)
-    weights, history = mlp.fit_many(sharded, {"a": spec}, 12, 3, epochs=2)
-    local = sharded.toPandas().sort_values("row_key")
-    assert local.shard.nunique() == 3
-    ws = mlp.init_weights(12, (5,), 3, 3)
-    for epoch in range(2):
-        for shard in mlp.shard_order(range(3), 3, epoch):
-            part = local[local.shard == shard]
-            x = np.stack([np.frombuffer(b, np.uint8) for b in part.data]) / 255.0
-            y, keys = part.label.to_numpy(), part._kh.to_numpy().view(np.uint64)
-            order = np.argsort(mlp._mix(keys, spec.seed * 1_000_003 + epoch), kind="stable")
-            for s in range(0, len(order), 4):
-                b = order[s:s + 4]
-                ws = [w - 0.1 * g for w, g in zip(ws, mlp.gradients(ws, x[b], y[b]))]
-    for a, b in zip(weights["a"], ws):
-        assert np.allclose(a, b, rtol=1e-12, atol=1e-15)
-    assert [h["epoch"] for h in history] == [0, 1]
+        assert all(np.allclose(a, b, rtol=1e-12, atol=1e-15) for a, b in zip(fitted["a", epoch], ws))
+        p = mlp.forward(ws, whole)  # cost and accuracy cover all rows
+        score = scores["a", epoch]
+        assert score["n"] == 40 and math.isclose(score["cost"], -np.log(p[np.arange(40), labels] + 1e-8).mean())
+        assert math.isclose(score["accuracy"], (p.argmax(axis=1) == labels).mean())
 
 
 def test_training_is_repeatable_and_independent_of_partitioning(spark):
     df = _rows(spark)
-    specs = {"a": mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3), "b": mlp.MLPSpec(hidden=(4,), lr=0.2, seed=4)}
-    w1, _ = mlp.fit_many(mlp.shard_training_rows(df, rows_per_shard=15), specs, 12, 3, epochs=2)
-    w2, _ = mlp.fit_many(mlp.shard_training_rows(df.repartition(7), rows_per_shard=15), specs, 12, 3, epochs=2)
+    specs = {"a": mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3), "b": mlp.MLPSpec(hidden=(4,), lr=0.2, seed=4),
+             "c": mlp.MLPSpec(hidden=(4,), seed=5)}
+    w1 = mlp.fit_many(df, specs, 12, 3, epochs=2, step_rows=30)
+    w2 = mlp.fit_many(df.repartition(7), specs, 12, 3, epochs=2, step_rows=30)
     for k in specs:
-        assert all(np.array_equal(a, b) for a, b in zip(w1[k], w2[k]))
+        assert all(np.array_equal(a, b) for a, b in zip(w1[k, 1], w2[k, 1]))
+    assert mlp.evaluate(df, w1, 12)["c", 1] == {"n": 0, "cost": None, "accuracy": None}
 
 
 def test_weights_round_trip(spark, tmp_out):
@@ -116,31 +102,10 @@ def test_default_network_meets_the_accuracy_bound(spark, tmp_out):
 
 def test_continue_training_from_weights(spark):
     df = _rows(spark).withColumn("models", F.array(F.lit("a")))
-    spec = mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3)
-    sharded = mlp.shard_training_rows(df)
-    two, _ = mlp.fit_many(sharded, {"a": spec}, 12, 3, epochs=2)
-    one, _ = mlp.fit_many(sharded, {"a": spec}, 12, 3, epochs=1)
-    resumed = mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3, init=one["a"])
-    w, _ = mlp.fit_many(sharded, {"a": resumed}, 12, 3, epochs=1)
-    assert not all(np.array_equal(a, b) for a, b in zip(w["a"], one["a"]))
-
-
-def test_jvm_reduction_matches_driver_reduction_for_mixed_models(spark, monkeypatch):
-    df = _rows(spark, n=60)
-    single = _rows(spark, n=12).withColumn("models", F.array(F.lit("c")))
-    rows = df.unionByName(single.withColumn("row_key", F.concat(F.lit("s"), "row_key")))
-    specs = {"a": mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3), "b": mlp.MLPSpec(hidden=(4,), lr=0.2, seed=4),
-             "c": mlp.MLPSpec(hidden=(3,), lr=0.1, seed=5)}
-    sharded = mlp.shard_training_rows(rows, rows_per_shard=20)
-    w1, h1 = mlp.fit_many(sharded, specs, 12, 3, epochs=3)
-    monkeypatch.setattr(mlp, "DIRECT_COLLECT_SHARDS", 0)
-    w2, h2 = mlp.fit_many(sharded, specs, 12, 3, epochs=3)
-    for k in specs:
-        assert all(np.allclose(a, b, rtol=1e-12, atol=1e-15) for a, b in zip(w1[k], w2[k]))
-    key = lambda h: (h["model_key"], h["epoch"])
-    assert len(h1) == len(h2) == 9
-    for a, b in zip(sorted(h1, key=key), sorted(h2, key=key)):
-        assert key(a) == key(b) and math.isclose(a["cost"], b["cost"], rel_tol=1e-12)
+    one = mlp.fit_many(df, {"a": mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3)}, 12, 3, epochs=1)["a", 0]
+    resumed = mlp.MLPSpec(hidden=(5,), lr=0.1, seed=3, init=one)
+    w = mlp.fit_many(df, {"a": resumed}, 12, 3, epochs=1)["a", 0]
+    assert not all(np.array_equal(a, b) for a, b in zip(w, one))
 
 
 @pytest.mark.parametrize("activation", ["relu", "sigmoid", "softmax"])
@@ -166,3 +131,10 @@ def test_scores_to_predictions_match_numpy(spark, activation):
 def test_every_experiment_has_rows(spark):
     rows = jobs.experiment_matrix(spark, sf_dir("sf0.01"), epochs=1).collect()
     assert len(rows) == 15 and all(r.n_train > 0 and r.n_test > 0 for r in rows)
+
+
+def test_grid_search_has_one_best_trial(spark):
+    rows = jobs.grid_search(spark, sf_dir("sf0.01"), epochs=2).collect()
+    assert [r.trial for r in rows] == list(range(9)) and sum(r.is_best for r in rows) == 1
+    assert all(math.isfinite(r.val_loss) for r in rows)
+    assert next(r for r in rows if r.is_best).val_accuracy == max(r.val_accuracy for r in rows)

@@ -1,9 +1,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_matches_sql, sf_dir
-from quarry.operators import evaluation, reviews
+from quarry.operators import evaluation, reviews, sentiment
 from quarry.plans import reviews as jobs
 
 SF = ["sf0.01", "odd"]
@@ -96,3 +97,38 @@ def test_dump_to_reviews(spark, tmp_path):
         (tmp_path / name).write_bytes((block.format(end) + 2 * end + block.format(end)).encode())
         rows = parse_reviews(read_record_blocks(spark, str(tmp_path / name), end)).collect()
         assert [(r.product_id, r.rating, r.text) for r in rows] == [("P1", 4.0, "made up")] * 2
+
+
+def test_trained_classifier_on_held_out_reviews(spark, tmp_out):
+    root = sf_dir("sf0.1")
+    rows = jobs.train_classifier(spark, root, f"{tmp_out}/classifier").collect()
+    held = [row for row in rows if row.held_out]
+    assert 0.15 < len(held) / len(rows) < 0.25 and len(rows) == jobs.review_parse(spark, root).count()
+    for actual in ("positive", "negative"):
+        right = [row.predicted == actual for row in held if row.actual == actual]
+        assert sum(right) / len(right) >= 0.75
+    scored = jobs.review_sentiment_scoring(spark, root, f"{tmp_out}/classifier")
+    assert scored.count() == len(rows)
+    assert (scored.where("label = 'positive'").count()) == sum(row.predicted == "positive" for row in rows)
+
+
+def test_classifier_reads_only_text_and_training_ratings(spark):
+    """Made-up reviews: equal texts, upper case, and other ratings on the held-out side."""
+    texts = [f"{'good' if i % 3 else 'bad'} thing{i % 40} Straße" for i in range(300)]
+    rows = [(i, text, float(1 + 3 * (i % 3 > 0))) for i, text in enumerate(texts)]
+
+    def chances(rows, parts):
+        data = spark.createDataFrame(rows, "block_id int, text string, rating double").repartition(parts).select(
+            "*", sentiment.held_out(F.col("text"), 3).alias("held_out"),
+            sentiment.actual_sentiment(F.col("rating")).alias("actual"))
+        fitted = sentiment.fit_sentiment(data.where("NOT held_out"))
+        loud = sentiment.score_sentiment(data.withColumn("text", F.upper("text")), fitted)
+        found = {row.block_id: row for row in sentiment.score_sentiment(data, fitted).collect()}
+        assert {row.block_id: row.p_positive for row in loud.collect()} == {i: row.p_positive for i, row in found.items()}
+        return found
+
+    first = chances(rows, 2)
+    assert len({(row.text, row.held_out, row.p_positive) for row in first.values()}) == len(set(texts))
+    changed = [(i, text, 5.0 if first[i].held_out else rating) for i, text, rating in rows]
+    second = chances(changed, 5)
+    assert all(abs(first[i].p_positive - second[i].p_positive) < 1e-6 for i in first)
