@@ -23,6 +23,7 @@ from quarry.sources.tables import read_table
 
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 PIECES = ("id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 _BATCH_BYTES = 1 << 22
 
@@ -107,11 +108,12 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-                   size: int = 1024, end_of_text: int = 0) -> DataFrame:
+                   size: int = 1024, end_of_text: int = 0, special: dict[str, int] | None = None) -> DataFrame:
     """One row per piece of a document: (id, start, length, ids, doc_tokens, sequence_id, offset).
 
     `ranks` is the content of a byte-pair rank file, one token in base64 and its rank a
-    line. A document is its text's tokens and then `end_of_text`; `start` counts them from 0,
+    line. Strings in `special` become the ids given there, wherever they stand in a text; by default that is
+    the vocabulary's `<|endoftext|>`. A document is its text's tokens and then `end_of_text`; `start` counts them from 0,
     and `ids` holds the piece as little-endian 32-bit numbers. Pieces of a sequence have gapless
     offsets. Every sequence has `size` tokens but for the last few of a task, whose lengths
     are powers of two. A null text is an empty one. Rows that repeat an id are packed each.
@@ -119,11 +121,12 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     table: a task that runs again then gives the same sequences.
     """
     ship_package(docs.sparkSession)
+    marks = SPECIAL if special is None else special
 
     def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=marks)
         packer, sequence, rows, held = Packer(size), TaskContext.get().partitionId() << 33, [], 0
 
         def batch() -> pa.RecordBatch:
@@ -135,7 +138,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
         def pieces() -> Iterator[list[Piece]]:
             for records in batches:
                 for doc, text in zip(records.column(0).to_pylist(), records.column(1).to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), end_of_text], np.uint32)
+                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_of_text], np.uint32)
                     for start in range(0, len(ids), size):
                         yield from packer.place((doc, start, len(ids), ids[start:start + size]))
             yield from packer.finish()

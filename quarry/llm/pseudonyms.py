@@ -2,7 +2,12 @@
 
 A value is first validated (Luhn check digit, octets, real calendar day), then mapped by
 a keyed Feistel network to another value of the same format. The map is one to one, so
-equal values stay linked across documents and different ones stay apart.
+equal values stay linked across documents and different ones stay apart. Mail addresses have no
+fixed format; they get a keyed digest of 128 bits, long enough to keep any corpus' addresses apart.
+
+Covered are mail addresses, IPv4 addresses, dates written yyyy-MM-dd, person numbers written 123-45-6789,
+card numbers of 13 to 19 digits, and phone numbers with a country code or in North American form. Other
+forms stay as they are, among them dates in day or month order, bank accounts and local phone numbers.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 PERSON_NUMBER = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
@@ -74,7 +79,7 @@ def pseudonym(value: Column, key: str) -> Column:
     between 1900 and 2099. Mail addresses have no numeric form and get a keyed digest.
     """
     plain = lambda text: F.regexp_replace(text, "[^0-9]", "")
-    mail = F.concat(F.substring(F.sha2(F.concat(F.lit(f"{key}:mail:"), F.lower(value)), 256), 1, 12),
+    mail = F.concat(F.substring(F.sha2(F.concat(F.lit(f"{key}:mail:"), F.lower(value)), 256), 1, 32),
                     F.lit("@example.org"))
 
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))

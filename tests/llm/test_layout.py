@@ -70,7 +70,6 @@ def test_packing_covers_every_token_once(spark):
     texts = [None, "", " ", *[words * (n % 23) for n in range(60)], words * 400]
     pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), read_ranks(), size=64).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids, sequences = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert piece.start == len(ids[piece.doc_id])

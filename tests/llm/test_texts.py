@@ -64,6 +64,12 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert address in rows[1].text and "mail.example" not in rows[2].text and rows[3].text is None
 
 
+def test_a_mail_address_of_many_parts(spark):
+    text = "x@a" + ".a" * 100_000  # made up
+    row = pseudonymize(spark.createDataFrame([(1, f"to {text} now")], "doc_id long, text string"), key="k").first()
+    assert re.fullmatch(r"to [0-9a-f]{32}@example\.org now", row.text) and row.n_replaced == 1
+
+
 def test_pseudonyms_are_one_to_one(spark):
     days = spark.range(3000).select("id", F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int"))
                                     .cast("string").alias("text"))
