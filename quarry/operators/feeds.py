@@ -142,6 +142,22 @@ def upsert_by_link(target: DataFrame | None, batch: DataFrame, fetches: DataFram
     return target.select(*ARTICLE_COLUMNS).join(latest.select("link"), "link", "left_anti").unionByName(new)
 
 
+def wording_history(articles: DataFrame) -> DataFrame:
+    """Every wording an article has had: `(link, version, title, summary, valid_from, valid_to)`.
+
+    Takes accepted articles of all polls. A new title or summary starts a version, also when it returns
+    to an earlier one; of several articles with one link in a poll only the last counts. The
+    latest version has no `valid_to`.
+    """
+    per_poll = articles.groupBy("link", "fetched_at", "poll_id").agg(
+        F.max_by(F.struct("title", "summary"), "position").alias("wording"))
+    changes = previous_in_order(per_poll, ["link"], "fetched_at", ["poll_id"], ["wording"]).where(
+        F.col("prev").isNull() | ~F.col("wording").eqNullSafe(F.col("prev.wording")))
+    order = Window.partitionBy("link").orderBy("fetched_at", "poll_id")
+    return changes.select("link", F.row_number().over(order).alias("version"), "wording.title", "wording.summary",
+                          F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(order).alias("valid_to"))
+
+
 def ingest_counts(batch: DataFrame, target: DataFrame | None) -> DataFrame:
     """Per poll: articles processed and links newly inserted (an update is not an insert)."""
     processed = batch.groupBy("poll_id").agg(F.count(F.lit(1)).alias("processed"))

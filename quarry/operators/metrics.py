@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.ordering import previous_in_order
+
 GIB = float(2 ** 30)
 
 # Columns of an iostat device table with discards, after the device name.
@@ -351,3 +353,39 @@ def combine_series(a: DataFrame, b: DataFrame, op: str,
     right = b.select(*on, F.col("value").alias("_b"))
     joined = left.join(right, list(on))
     return joined.select(*on, _SERIES_OPS[op](F.col("_a"), F.col("_b")).alias("value"))
+
+
+def rollup(samples: DataFrame, window: str = "5 minutes") -> DataFrame:
+    """One row per series and window with its number of samples, extremes, mean, last value and increase.
+
+    `increase` is for counters (metrics ending in `_total`): each sample adds its rise since the series'
+    previous sample, or its own value after a reset, to its own window. It is NULL for other metrics, and for a
+    window that holds only the series' first sample.
+    """
+    series = ["host", "metric", "labels"]
+    points = previous_in_order(clean_samples(samples), series, "ts", [], ["value"])
+    before, value = F.col("prev.value"), F.col("value")
+    rise = F.when(F.col("metric").endswith("_total") & F.col("prev").isNotNull(),
+                  F.when(value >= before, value - before).otherwise(value))
+    return (points.groupBy(F.window("ts", window).alias("w"), *series)
+            .agg(F.count(F.lit(1)).alias("n_samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+                 F.avg("value").alias("avg_value"), F.max_by("value", "ts").alias("last_value"), F.sum(rise).alias("increase"))
+            .select(F.col("w.start").alias("window_start"), *series, "n_samples", "min_value", "max_value", "avg_value",
+                    "last_value", "increase"))
+
+
+def full_forecast(available: DataFrame) -> DataFrame:
+    """When each filesystem runs full, by a straight line through its rows `(ts, host, device, available_gib)`.
+
+    `gib_per_day` is the line's slope: NULL for a single time, 0 below a millionth. `hours_left` runs from the
+    latest row to where the line meets 0; it is NULL unless space shrinks.
+    """
+    space = F.col("available_gib")
+    days = F.unix_micros("ts") / 86_400e6
+    fits = (available.where(space.isNotNull() & ~F.isnan(space) & (F.abs(space) < float("inf"))).groupBy("host", "device")
+            .agg(F.max("ts").alias("ts"), F.max_by(space, "ts").alias("available_gib"), F.regr_slope(space, days).alias("slope"),
+                 F.avg(space).alias("mean_space"), F.avg(days).alias("mean_day")))
+    slope = F.when(F.abs("slope") < 1e-6, 0.0).otherwise(F.col("slope"))
+    now = F.col("mean_space") + slope * (days - F.col("mean_day"))
+    hours = F.when(slope < 0, F.when(now <= 0, 0.0).otherwise(-24 * now / slope))
+    return fits.select("host", "device", "ts", "available_gib", slope.alias("gib_per_day"), hours.alias("hours_left"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.geo import has_coordinates, haversine_km, valid_coordinates
+from quarry.functions.ordering import previous_in_order
 from quarry.functions.timecols import MICROS_PER_DAY, utc_date, utc_date_text, utc_hour_text
 
 BUS_POSITION_SCHEMA = T.StructType([
@@ -237,3 +238,21 @@ def vehicle_day_profile(df: DataFrame, limit: float = 30.0, window: str = "5 min
                     F.coalesce(F.col("distance_km"), F.lit(0.0)).alias("distance_km"),
                     "avg_speed", "max_speed",
                     F.col("excess_windows").cast("long").alias("excess_windows")))
+
+
+def stop_headways(df: DataFrame) -> DataFrame:
+    """How regularly each stop of a route is served: `(route_id, stop_id, arrivals, ...)`.
+
+    An arrival is the first report that a trip's vehicle stands at the stop. Headways are the seconds between
+    consecutive arrivals of one service day. Passengers who come at random times wait the sum of squared headways over
+    twice their sum: long gaps count more, since more people come during them.
+    """
+    stop, trip = ["route_id", "stop_id", "trip_start_date"], ["trip_id", "vehicle_id"]
+    stands = df.where(F.col("stop_status") == "STOPPED_AT").select(*stop, *trip, "timestamp").dropna()
+    arrivals = stands.groupBy(*stop, *trip).agg(F.min("timestamp").alias("arrival"))
+    gaps = previous_in_order(arrivals, stop, "arrival", trip, ["arrival"]).withColumn(
+        "headway", (F.unix_micros("arrival") - F.unix_micros("prev.arrival")) / 1e6)
+    total = F.sum("headway")
+    return gaps.groupBy("route_id", "stop_id").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.avg("headway").alias("mean_headway_s"), F.max("headway").alias("max_headway_s"),
+        F.when(total > 0, F.sum(F.col("headway") * F.col("headway")) / (2 * total)).alias("mean_wait_s"))

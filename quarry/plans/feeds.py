@@ -61,6 +61,11 @@ def news_front_page(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     return feeds.front_page(feeds.latest_by_link(valid.select(*feeds.STORED_FIELDS, *feeds.ORDER_COLUMNS)), n)
 
 
+def article_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every wording of every article in the feeds, with the time it was current."""
+    return feeds.wording_history(validated_articles(spark, root).where("accepted"))
+
+
 def ingest_and_publish(spark: SparkSession, root: str, out: str, version: str) -> str:
     """One ingestion run that publishes a new articles snapshot and its side tables.
 

@@ -53,6 +53,21 @@ def disk_free_stat(spark: SparkSession, root: str) -> DataFrame:
     return metrics.disk_free_stat(samples(spark, root))
 
 
+def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute summaries of every series, cheap to keep and to chart."""
+    return metrics.rollup(samples(spark, root))
+
+
+def disk_full_forecast(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """When each filesystem runs full, judged by its available space from `start` to `end`."""
+    rows = metrics.disk_available(samples(spark, root))
+    if start is not None:
+        rows = rows.where(F.col("ts") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("ts") <= F.lit(end))
+    return metrics.full_forecast(rows)
+
+
 def host_dashboard(spark: SparkSession, root: str, start=None, end=None,
                    cores: int = 12) -> DataFrame:
     """All seven panels in one long table `(panel, series, ts, host, value)`.
@@ -195,3 +210,27 @@ SELECT l.host, l.device, l.ts, fp.free_percent,
              WHEN fp.free_percent >= 10 THEN 10 ELSE 0 END)::INT AS band
 FROM l JOIN fp USING (host, device, ts)
 """
+
+
+METRIC_ROLLUP_SQL = """
+WITH s AS (SELECT DISTINCT ts, host, metric, labels, value FROM metric_samples
+           WHERE NOT isnan(value) AND CAST(value AS VARCHAR) <> 'nan'),
+d AS (SELECT *, lag(value) OVER (PARTITION BY host, metric, labels ORDER BY ts) AS p FROM s)
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, host, metric, labels, count(*) AS n_samples,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value, arg_max(value, ts) AS last_value,
+       sum(CASE WHEN metric LIKE '%\\_total' ESCAPE '\\' AND p IS NOT NULL
+                THEN CASE WHEN value >= p THEN value - p ELSE value END END) AS increase
+FROM d GROUP BY ALL
+"""
+
+DISK_FULL_FORECAST_SQL = f"""
+WITH a AS (SELECT * FROM ({DISK_AVAILABLE_SQL}) WHERE isfinite(available_gib)),
+f AS (SELECT host, device, max(ts) AS ts, arg_max(available_gib, ts) AS available_gib,
+             regr_slope(available_gib, epoch_us(ts) / 86400e6 - 20000) AS s, avg(available_gib) AS y,
+             avg(epoch_us(ts) / 86400e6 - 20000) AS x FROM a GROUP BY host, device),
+g AS (SELECT *, CASE WHEN abs(s) < 1e-6 THEN 0.0 ELSE s END AS k FROM f),
+l AS (SELECT *, y + k * (epoch_us(ts) / 86400e6 - 20000 - x) AS line FROM g)
+SELECT host, device, ts, available_gib, k AS gib_per_day,
+       CASE WHEN k < 0 THEN CASE WHEN line <= 0 THEN 0.0 ELSE -24 * line / k END END AS hours_left
+FROM l
+"""

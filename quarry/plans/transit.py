@@ -140,3 +140,20 @@ SELECT s.vehicle_id, s.report_date, coalesce(n_fixes, 0) AS n_fixes,
        coalesce(distance_km, 0.0) AS distance_km, avg_speed, max_speed, excess_windows
 FROM s LEFT JOIN k USING (vehicle_id, report_date)
 """
+
+
+def stop_headways(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between buses and mean waits at every stop of every route."""
+    return transit.stop_headways(positions(spark, root))
+
+
+STOP_HEADWAYS_SQL = """
+WITH a AS (SELECT route_id, stop_id, trip_start_date, min(timestamp) AS t FROM bus_positions
+           WHERE stop_status = 'STOPPED_AT' AND route_id IS NOT NULL AND stop_id IS NOT NULL AND trip_start_date IS NOT NULL
+             AND trip_id IS NOT NULL AND vehicle_id IS NOT NULL AND timestamp IS NOT NULL
+           GROUP BY route_id, stop_id, trip_start_date, trip_id, vehicle_id),
+h AS (SELECT *, epoch_us(t - lag(t) OVER (PARTITION BY route_id, stop_id, trip_start_date ORDER BY t)) / 1e6 AS h FROM a)
+SELECT route_id, stop_id, count(*) AS arrivals, avg(h) AS mean_headway_s, max(h) AS max_headway_s,
+       CASE WHEN sum(h) > 0 THEN sum(h * h) / (2 * sum(h)) END AS mean_wait_s
+FROM h GROUP BY route_id, stop_id
+"""

@@ -10,11 +10,11 @@ paired by position without a join. Paths may be storage URLs; every executor mus
 from __future__ import annotations
 
 import struct
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import ship_package
@@ -51,34 +51,37 @@ def read_idx_headers(images_path: str, labels_path: str) -> tuple[int, int, int]
     return n, rows, cols
 
 
-def read_idx(spark: SparkSession, images_path: str, labels_path: str,
+def read_idx(spark: SparkSession, images_path: str | Sequence[str], labels_path: str | Sequence[str],
              chunk: int = 4096) -> DataFrame:
-    """One row per sample: `(idx, label, pixels)`, `pixels` holding rows x cols bytes."""
+    """One row per sample: `(idx, label, pixels)`, `pixels` holding rows x cols bytes.
+
+    Several pairs of files, given as lists in order, are read as if they were one.
+    """
     ship_package(spark)
-    n, rows, cols = read_idx_headers(images_path, labels_path)
-    size = rows * cols
-    starts = spark.range(0, n, chunk, numPartitions=max(1, -(-n // chunk)))
+    pairs = list(zip([images_path], [labels_path])) if isinstance(images_path, str) else list(zip(images_path, labels_path, strict=True))
+    chunks, first = [], 0
+    for images, labels in pairs:
+        n, rows, cols = read_idx_headers(images, labels)
+        chunks += [(images, labels, first + start, start, min(chunk, n - start), rows * cols) for start in range(0, n, chunk)]
+        first += n
+    parts = spark.createDataFrame(chunks, "images string, labels string, idx long, start long, n long, size long")
 
     def read_chunks(batches):
-        for batch in batches:
-            for start in batch.column(0).to_pylist():
-                count = min(chunk, n - start)
-                with open_file(images_path) as f:
-                    f.seek(16 + start * size)
-                    pixels = np.frombuffer(f.read(count * size), dtype=np.uint8)
-                with open_file(labels_path) as f:
-                    f.seek(8 + start)
-                    labels = np.frombuffer(f.read(count), dtype=np.uint8)
-                if pixels.size != count * size or labels.size != count:
-                    raise ValueError("file shorter than its header states")
-                offsets = (np.arange(count + 1, dtype=np.int32) * size)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(start, start + count, dtype=np.int64)),
-                     pa.array(labels.astype(np.int32)),
-                     pa.Array.from_buffers(pa.binary(), count,
-                                           [None, pa.py_buffer(offsets.tobytes()),
-                                            pa.py_buffer(pixels.tobytes())])],
-                    schema=pa.schema([("idx", pa.int64(), False), ("label", pa.int32()),
-                                      ("pixels", pa.binary())]))
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            start, count, size = part["start"], part["n"], part["size"]
+            with open_file(part["images"]) as f:
+                f.seek(16 + start * size)
+                pixels = f.read(count * size)
+            with open_file(part["labels"]) as f:
+                f.seek(8 + start)
+                labels = np.frombuffer(f.read(count), dtype=np.uint8)
+            if len(pixels) != count * size or labels.size != count:
+                raise ValueError("file shorter than its header states")
+            offsets = np.arange(count + 1, dtype=np.int32) * size
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(part["idx"], part["idx"] + count, dtype=np.int64)), pa.array(labels.astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets.astype(np.int32).tobytes()),
+                                                            pa.py_buffer(pixels)])],
+                schema=pa.schema([("idx", pa.int64(), False), ("label", pa.int32()), ("pixels", pa.binary())]))
 
-    return starts.select(F.col("id")).mapInArrow(read_chunks, IDX_SCHEMA)
+    return parts.repartition(max(1, len(chunks))).mapInArrow(read_chunks, IDX_SCHEMA)

@@ -12,7 +12,7 @@ SF = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("sf", SF)
-@pytest.mark.parametrize("name", ["counter_rate", "cpu_utilization", "memory_usage", "network_io",
+@pytest.mark.parametrize("name", ["metric_rollup", "disk_full_forecast", "counter_rate", "cpu_utilization", "memory_usage", "network_io",
                                   "disk_activity", "disk_available", "disk_free_percent",
                                   "disk_free_stat"])
 def test_metric_jobs_match_sql(spark, sf, name):
@@ -178,3 +178,27 @@ def test_capture_without_text_gives_no_samples(spark):
     text = {r.kind: r.exposition for r in metrics.exposition_text(df).collect()}
     assert text["iostat"] is None and text["meminfo"] is None
     assert text["other"] == "# Timestamp: 1735689600.000000\n\n"
+
+
+def test_select_series_by_metric_labels_and_time(spark):
+    t = dt.datetime(2025, 1, 1)
+    rows = [(t + dt.timedelta(seconds=i), "h", metric, labels, float(i)) for i, (metric, labels) in enumerate(
+        [("a", 'device="lo"'), ("a", 'device="eth0"'), ("a", ""), ("b", ""), ("a", 'device="eth1"')])]
+    samples = spark.createDataFrame(rows, "ts timestamp, host string, metric string, labels string, value double")
+    values = lambda df: sorted(row.value for row in df.collect())
+    assert values(metrics.select_series(samples, "a", {"device": "lo"})) == [1, 2, 4]
+    assert values(metrics.select_series(samples, "a", {"device": ""})) == [0, 1, 4]
+    assert values(metrics.select_series(samples, "a", start=rows[1][0], end=rows[2][0])) == [1, 2]
+
+
+def test_forecast_of_a_shrinking_disk(spark):
+    """Made-up disks: one loses 2 GiB an hour, one grows, one was seen once, one is past its end."""
+    t = dt.datetime(2025, 1, 1)
+    rows = [(t + dt.timedelta(hours=i), "h", device, space) for device, spaces in
+            {"down": [10.0, 8.0, 6.0], "up": [1.0, 2.0], "once": [5.0], "gone": [4.0, 0.0, 0.0], "flat": [3.0, 3.0]}.items()
+            for i, space in enumerate(spaces)]
+    found = {r.device: r for r in metrics.full_forecast(
+        spark.createDataFrame(rows, "ts timestamp, host string, device string, available_gib double")).collect()}
+    assert math.isclose(found["down"].hours_left, 3, rel_tol=1e-6) and math.isclose(found["down"].gib_per_day, -48, rel_tol=1e-6)
+    assert found["up"].hours_left is None and found["once"].gib_per_day is None and found["once"].hours_left is None
+    assert found["gone"].hours_left == 0 and found["flat"].gib_per_day == 0 and found["flat"].hours_left is None

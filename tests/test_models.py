@@ -138,3 +138,35 @@ def test_grid_search_has_one_best_trial(spark):
     assert [r.trial for r in rows] == list(range(9)) and sum(r.is_best for r in rows) == 1
     assert all(math.isfinite(r.val_loss) for r in rows)
     assert next(r for r in rows if r.is_best).val_accuracy == max(r.val_accuracy for r in rows)
+
+
+def test_scores_name_the_predicted_class(spark):
+    root = sf_dir("sf0.01")
+    names = {r.label: r.class_name for r in jobs.usable_images(spark, root).collect()}
+    predicted = {r.image_path: r.prediction for r in jobs.mlp_predict(spark, root).collect()}
+    rows = jobs.score_images(spark, root).collect()
+    assert {r.image_path: r.prediction for r in rows} == predicted and len(rows) == len(predicted)
+    assert all(r.predicted_class == names[r.prediction] for r in rows)
+
+
+def test_class_accuracy_counts_each_true_class(spark):
+    from quarry.operators.evaluation import class_accuracy
+    classes = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "label int, class_name string")
+    preds = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (0, 0)], "true_label int, predicted_label int")
+    found = {r.class_name: r.accuracy for r in class_accuracy(preds, classes).collect()}
+    assert found == {"a": 2 / 3, "b": 1.0, "c": 0.0}
+
+
+def test_refiled_images_are_suspects(spark, tmp_out):
+    """One image in fifty is filed under the next class, on purpose."""
+    images = spark.read.parquet(f"{sf_dir('sf0.1')}/labelled_images.parquet")
+    names = sorted(r.class_name for r in images.select("class_name").distinct().collect())
+    following = F.create_map(*[F.lit(x) for pair in zip(names, names[1:] + names[:1]) for x in pair])
+    moved = F.pmod(F.xxhash64("image_path"), F.lit(50)) == 0
+    images.withColumn("class_name", F.when(moved, following[F.col("class_name")]).otherwise(F.col("class_name"))) \
+        .write.parquet(f"{tmp_out}/labelled_images.parquet")
+    rows = jobs.image_label_suspects(spark, tmp_out).withColumn("moved", moved).collect()
+    refiled = [r.suspect for r in rows if r.moved]
+    others = [r.suspect for r in rows if not r.moved]
+    assert len(refiled) > 5 and sum(refiled) / len(refiled) >= 0.75 and sum(others) / len(others) <= 0.15
+    assert all(0 <= r.p_label <= 1 and r.suspect == (r.predicted != r.class_name) for r in rows)

@@ -1,13 +1,15 @@
 import datetime as dt
+import os
 import re
 import xml.etree.ElementTree as ET
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import sf_dir
 from quarry.functions.markup import article_cards, extract_path, first_anchor_href, rss_items
-from quarry.operators import feeds
+from quarry.operators import feeds, news
 from quarry.plans import feeds as feed_jobs
 from quarry.plans import news as news_jobs
 
@@ -263,3 +265,44 @@ def test_publish_snapshots_and_quarantine(spark, tmp_out):
     assert sum(r.inserted for r in counts) == 0
     with pytest.raises(Exception):
         feed_jobs.ingest_and_publish(spark, root, tmp_out, "v2")
+
+
+@pytest.mark.parametrize("sf", SF)
+def test_article_history_matches_replay(spark, sf):
+    articles = feed_jobs.validated_articles(spark, sf_dir(sf)).where("accepted").collect()
+    last = {}
+    for a in sorted(articles, key=lambda a: (a.fetched_at, a.poll_id, a.position)):
+        last[a.link, a.fetched_at, a.poll_id] = (a.title, a.summary)
+    versions = {}
+    for (link, when, _), wording in last.items():
+        known = versions.setdefault(link, [])
+        if not known or known[-1][:2] != wording:
+            known.append((*wording, when))
+    expected = {(link, i + 1): (*version, known[i + 1][2] if i + 1 < len(known) else None)
+                for link, known in versions.items() for i, version in enumerate(known)}
+    found = {(r.link, r.version): (r.title, r.summary, r.valid_from, r.valid_to)
+             for r in feed_jobs.article_history(spark, sf_dir(sf)).collect()}
+    assert found == expected
+    latest = {link: known[-1][:2] for link, known in versions.items()}
+    assert latest == {r.link: (r.title, r.summary) for r in feed_jobs.feed_ingest_upsert(spark, sf_dir(sf)).collect()}
+
+
+def test_published_scrape_has_one_file_per_caption(spark, tmp_out):
+    root = sf_dir("sf0.01")
+    news_jobs.publish_scrape(spark, root, f"file://{tmp_out}")
+    captions = {r.caption_id: r for r in spark.read.parquet(f"{tmp_out}/captions").collect()}
+    bodies = {f["url"]: f["body"] for f in _rows("sf0.01", "image_fetches")}
+    assert len(captions) == news_jobs.news_scrape_insert_new(spark, root).count() == len(os.listdir(f"{tmp_out}/files"))
+    for caption_id, row in captions.items():
+        with open(f"{tmp_out}/files/{caption_id}.jpg", "rb") as file:
+            assert file.read() == bodies[row.img_url]
+
+
+def test_blobs_as_text_and_back(spark):
+    blobs = [b"", b"a", bytes(range(256)) * 3, None]
+    rows = spark.createDataFrame([(i, blob) for i, blob in enumerate(blobs)], "id int, body binary")
+    text = news.encode_blobs(rows, "body", "text")
+    assert text.where("text RLIKE '[\\\\r\\\\n]'").count() == 0
+    back = {r.id: r.back for r in news.decode_blobs(text, "text", "back").collect()}
+    assert [blob if blob is None else bytes(blob) for _, blob in sorted(back.items())] == blobs
+    assert news.decode_blobs(text.withColumn("text", F.lit("not*base64")), "text", "back").first().back is None

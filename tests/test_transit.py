@@ -7,6 +7,7 @@ from pyspark.sql import Row
 from table_checks import assert_matches_sql, sf_dir
 from quarry.operators import transit
 from quarry.plans import transit as jobs
+from quarry.sources.positions import as_text_columns
 
 SF = ["sf0.01", "odd"]
 
@@ -109,3 +110,19 @@ def test_route_centroid_of_two_points(spark):
     assert (r.latitude, r.longitude, r.n_positions) == (41.0, -74.0, 2)
     line = transit.route_report_lines(transit.route_centroids(df)).collect()[0].value
     assert line == "r -> (41.0, -74.0)"
+
+
+@pytest.mark.parametrize("sf", SF)
+def test_stop_headways_match_sql(spark, sf):
+    assert_matches_sql(jobs.stop_headways(spark, sf_dir(sf)), sf_dir(sf), jobs.STOP_HEADWAYS_SQL)
+
+
+def test_relational_sink_gets_every_value_as_text(spark):
+    row = as_text_columns(spark.sql("SELECT 1.5D AS a, TIMESTAMP'2025-01-02 03:04:05' AS b, CAST(NULL AS INT) AS c, 'x' AS d"))
+    assert {kind for _, kind in row.dtypes} == {"string"} and tuple(row.first()) == ("1.5", "2025-01-02 03:04:05", None, "x")
+
+
+def test_route_report_file(spark, tmp_out):
+    rows = spark.createDataFrame([("R1", 1.5, -2.0), (None, 0.25, 3.0)], "route_id string, latitude double, longitude double")
+    transit.write_route_report(rows, tmp_out)
+    assert sorted(r.value for r in spark.read.text(tmp_out).collect()) == ["R1 -> (1.5, -2.0)", "null -> (0.25, 3.0)"]
