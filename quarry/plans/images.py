@@ -79,11 +79,12 @@ def prepared_dataset(spark: SparkSession, root: str, spec: str = "v1+v2+v3", siz
     """The versions of `spec` combined and split by class into train, val and test.
 
     Versions are published data drawn once with `version_seed`; `seed` drives the
-    split. Pass `versions` to reuse an already computed set.
+    split. Pass `versions` to reuse an already computed set. Image bytes stay behind; join
+    them by `image_path` where they are needed.
     """
     if versions is None:
         versions = dataset_versions(spark, root, size, version_seed)
-    combined = datasets.combine_versions(versions, spec, VERSION_TAGS)
+    combined = datasets.combine_versions(versions.drop("data"), spec, VERSION_TAGS)
     return datasets.stratified_split(combined, "image_path", "class_name", ratios, seed)
 
 
@@ -101,7 +102,7 @@ def prepared_datasets(spark: SparkSession, root: str, experiments: dict[str, tup
     specs = {name: spec for name, (spec, _) in experiments.items()}
     seeds = spark.createDataFrame([(name, int(seed)) for name, (_, seed) in experiments.items()],
                                   "spec_name string, _seed int")
-    combined = (datasets.combine_version_specs(versions, specs, VERSION_TAGS)
+    combined = (datasets.combine_version_specs(versions.drop("data"), specs, VERSION_TAGS)
                 .join(F.broadcast(seeds), "spec_name"))
     split = datasets.stratified_split(combined, "image_path", "class_name", ratios, seed="_seed",
                                       by=["spec_name"])

@@ -16,8 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-_local_roots: dict[int, str] = {}
-_shipped: set[int] = set()
+#: By application id, which no later session repeats.
+_local_roots: dict[str, str] = {}
+_shipped: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -45,14 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     On a cluster `spark.checkpoint.dir` must point at shared storage that every
-    executor can read. It is read from the session; only when it is unset (a local
-    run or a test) is a fresh folder created and recorded in the session.
+    executor can read. It is read from the session; only where it is unset in a local
+    run, as in tests, is a fresh folder created and remembered for the application.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or _local_roots.get(id(spark.sparkContext))
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _local_roots.get(sc.applicationId)
     if not root:
-        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        _local_roots[id(spark.sparkContext)] = root
-    spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        root = _local_roots[sc.applicationId] = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+    sc.setCheckpointDir(root)
     return root
 
 
@@ -69,7 +72,7 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped once per application and added with `addPyFile`.
     """
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if sc.applicationId in _shipped:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="quarry-code-")
@@ -81,4 +84,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _shipped.add(id(sc))
+    _shipped.add(sc.applicationId)
