@@ -1,11 +1,11 @@
 """All stages of the corpus pipeline over small made-up documents."""
 
-import randomfrom quarry.sources.tables import stored
-
+import random
 
 import pytest
 
 from corpus_pipeline import STAGES
+from quarry.sources.tables import stored
 
 PROSE = "the house of the old man and the river that is in the town was for it with on a day to be seen".split() * 4
 COLUMNS = "doc_id long, source string, lang string, text string, n_chars int, kept string, id string, size string"
