@@ -9,12 +9,11 @@
    ones only: those that share the most band keys with others, as the source of many
    edited copies does. Sketches drop unlikely pairs; the full shingle sets decide.
    Connected components join what is linked.
-4. Members of a bucket that are still in different components are then compared with
-   each other: those outside the bucket's largest component with all the rest. Shingles
-   that no other such document has bound how similar it can be to any; pairs below the
-   threshold by that bound are settled without being formed. So a bucket of thousands of
-   near copies never yields all its pairs, and no candidate pair is left undecided that
-   could join two components.
+4. Members of a bucket that are still in different components are compared by what sets
+   them apart from the bucket's largest component. Two texts outside the threshold of its
+   hub can only be similar enough if they share some of these differences, so they meet in
+   the rarest ones. A bucket of thousands of near copies never yields all its pairs, and no
+   pair that could join two components is left undecided.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.set_differences import crossing_pairs
 from quarry.llm.word_hashes import mix, shingle_hashes, utf8_chunks, word_hashes
 from quarry.session import ship_package
 from quarry.sources.tables import read_table, stored
@@ -194,24 +194,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     largest = (sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
                                            F.count("*").alias("components"))
                .where("components > 1").select("bucket", "largest"))
-    open_buckets = stored(placed.join(largest, "bucket"), "open-buckets")
-    open_sets = sets.join(open_buckets.select("id").distinct(), "id", "left_semi")
-    own = (open_sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-           .agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-           .groupBy("id").agg(F.count("*").alias("own")))
-    shareable = F.col("size") - F.coalesce("own", F.lit(0))
-    able = stored(open_sets.select("id", F.size("shingles").alias("size")).join(own, "id", "left")
-                  .select("id", "size", shareable.alias("common"))
-                  .where(f"100 * common >= {similarity_percent} * size").join(open_buckets, "id"), "able-to-link")
-    rest = able.where("component != largest").select(
-        "bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "component", "size", "common")])
-    others = able.select("bucket", (F.col("component") == F.col("largest")).alias("main"),
-                         *[F.col(c).alias(f"b_{c}") for c in ("id", "component", "size", "common")])
-    most = F.least("a_common", "b_common")
-    crossing = (rest.join(others, "bucket")
-                .where("a_component != b_component AND (main OR a_id < b_id)")
-                .where(100 * most >= similarity_percent * (F.col("a_size") + F.col("b_size") - most))
-                .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct())
+    groups = (placed.join(largest, "bucket").select(F.col("largest").alias("hub"), "id", "component").distinct())
+    crossing = stored(crossing_pairs(groups, sets, similarity_percent), "crossing-pairs")
     found = connected_components(stars.union(verified(crossing)))
 
     groups = (classes.join(found.withColumnRenamed("node", "id"), "id", "left")
