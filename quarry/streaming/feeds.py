@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions.ordering import previous_in_order
 from quarry.operators import feeds
 from quarry.session import scratch_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_landing, read_table
 from quarry.streaming.commits import BatchLog
 
 BUCKETS = 64
@@ -110,12 +110,7 @@ def run_feed_stream(spark: SparkSession, source_dir: str, fetches: DataFrame, ou
                     schema=None) -> BatchLog:
     """Ingests every poll landed in `source_dir`; `out` holds checkpoint, snapshots and state."""
     log = BatchLog(out)
-    reader = spark.readStream.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
-    stream = reader.schema(schema).parquet(source_dir)
+    stream = read_landing(spark, source_dir, glob, max_files_per_trigger, schema)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, fetches, log))
              .option("checkpointLocation", os.path.join(out, "checkpoint"))

@@ -1,4 +1,5 @@
 import datetime as dt
+import importlib
 import math
 import os
 
@@ -223,3 +224,18 @@ def test_the_earlier_home_page_gets_a_shared_story(spark, tmp_out, cut):
         batch = spark.createDataFrame(part, "snapshot_id long, url string, fetched_at timestamp, status int, html string")
         news_stream.process_batch(spark, batch, batch_id, fetches, log)
     assert sorted(map(tuple, news_stream.stream_counts(spark, log, fetches).collect())) == [(1, 1, 1), (2, 1, 0)]
+
+
+FOLDER_STREAMS = {
+    "feeds.feed_stream_upsert": ("feed_polls", "image_fetches"),
+}
+
+
+@pytest.mark.parametrize("job", FOLDER_STREAMS)
+def test_a_streamed_table_may_be_a_folder_of_files(spark, tmp_out, job):
+    module, name = job.split(".")
+    run = getattr(importlib.import_module(f"quarry.streaming.{module}"), name)
+    for table in FOLDER_STREAMS[job]:
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{table}.parquet").repartition(3).write.parquet(f"{tmp_out}/{table}.parquet")
+    found, expected = (sorted(map(repr, run(spark, root).collect())) for root in (tmp_out, sf_dir("sf0.001")))
+    assert found == expected and found
