@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.metrics import label_value, parse_captures
 from quarry.session import scratch_path
+from quarry.sources.tables import read_landing
 
 RATE_METRICS = ("io_read_bytes", "io_write_bytes")
 
@@ -60,12 +61,7 @@ def run_rate_stream(spark: SparkSession, source_dir: str, out: str, glob: str =
 
     `out` holds the checkpoint and one folder of updated windows per batch.
     """
-    reader = spark.readStream.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if schema is None:
-        schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
-    stream = reader.schema(schema).parquet(source_dir)
+    stream = read_landing(spark, source_dir, glob, max_files_per_trigger, schema)
     rates = device_rates(stream).where(F.col("rate").isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
