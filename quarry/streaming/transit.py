@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.geo import valid_coordinates
 from quarry.session import scratch_path
+from quarry.sources.tables import read_landing
 
 REPORT = ["timestamp", "latitude", "longitude", "route_id"]
 _UPDATES = "vehicle_id string, report struct<timestamp: timestamp, latitude: double, longitude: double, route_id: string>"
@@ -34,15 +35,12 @@ def latest_reports(reports: DataFrame) -> DataFrame:
 def run_position_stream(spark: SparkSession, source_dir: str, out: str, glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> None:
     """Takes in every report landed in `source_dir`; `out` holds the checkpoint and the positions."""
-    reader = spark.readStream.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).select("vehicle_id", *REPORT).schema
+    reports = read_landing(spark, source_dir, glob, max_files_per_trigger).select("vehicle_id", *REPORT)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(os.path.join(out, "positions"))
 
-    (latest_reports(reader.schema(schema).parquet(source_dir)).writeStream.outputMode("update").foreachBatch(append)
+    (latest_reports(reports).writeStream.outputMode("update").foreachBatch(append)
      .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(availableNow=True).start()
      .awaitTermination())
 

@@ -229,6 +229,7 @@ def test_the_earlier_home_page_gets_a_shared_story(spark, tmp_out, cut):
 FOLDER_STREAMS = {
     "feeds.feed_stream_upsert": ("feed_polls", "image_fetches"),
     "metrics.host_metrics_stream": ("host_snapshots",),
+    "transit.live_fleet_positions": ("bus_positions",),
 }
 
 
