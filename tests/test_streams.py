@@ -230,6 +230,7 @@ FOLDER_STREAMS = {
     "feeds.feed_stream_upsert": ("feed_polls", "image_fetches"),
     "metrics.host_metrics_stream": ("host_snapshots",),
     "transit.live_fleet_positions": ("bus_positions",),
+    "news.news_hourly_stream": ("news_snapshots", "image_fetches"),
 }
 
 
