@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +171,19 @@ def test_refiled_images_are_suspects(spark, tmp_out):
     others = [r.suspect for r in rows if not r.moved]
     assert len(refiled) > 5 and sum(refiled) / len(refiled) >= 0.75 and sum(others) / len(others) <= 0.15
     assert all(0 <= r.p_label <= 1 and r.suspect == (r.predicted != r.class_name) for r in rows)
+
+
+def test_records_are_read_without_a_copy():
+    from quarry.functions.pixels import binary_parts, fixed_records
+    column = pa.array([b"skipped", b"abc", None, b"def"])[1:]
+    matrix, nulls = fixed_records(column, 3)
+    assert matrix.tobytes() == b"abcdef" and nulls.tolist() == [False, True, False]
+    assert np.shares_memory(matrix, binary_parts(column)[1])
+
+
+def test_every_model_has_a_partition_of_its_own(spark):
+    names = [f"model {i}" for i in range(15)]
+    rows = spark.range(40).select(F.col("id").cast("string").alias("row_key"), F.lit(0).alias("label"), F.lit(b"x").alias("data"),
+                                  F.lit(names).alias("models"))
+    places = mlp.step_sample(rows).select("model_key", F.spark_partition_id().alias("place")).distinct().collect()
+    assert len(places) == len({row.place for row in places}) == len(names)
