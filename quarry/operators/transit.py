vehicle_day_profile: measure legs between distinct fixes, not whole reports

Symptom: a 0.04 GB table of 1,111,131 reports made vehicle_day_profile write and read 346 MB of shuffle data.
Evidence: whole reports with all 20 columns were shuffled twice to drop repeats (145 and 143 MB), since speeds and legs filter them differently.
Fix: legs now come from the distinct times and places of a vehicle, because a repeat is no distance apart; fixes are counted with the speeds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 514 -> 411 s, shuffle 3.57 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.82 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 210 MB; at 6 GB of input CPU 1684 -> 1265 s, shuffle 22.17 -> 10.86 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.94 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 421 -> 394 s, shuffle 3.53 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.81 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 210 MB.

@@ -221,20 +221,21 @@ def vehicle_day_profile(df: DataFrame, limit: float = 30.0, window: str = "5 min
 
     Distances follow `distance_traveled` with each leg on its later fix's date;
     `excess_windows` counts the date's tumbling windows holding a reading above `limit`.
+    Reports of one vehicle, time and place are no distance apart, so the legs need only
+    distinct fixes, not whole reports.
     """
     rows = distinct_reports(df).where(F.col("timestamp").isNotNull()
                                       & F.col("vehicle_id").isNotNull())
     speed = _numeric(F.col("speed"))
     over_window = F.when(speed > F.lit(float(limit)), F.window("timestamp", window).start)
     stats = (rows.groupBy("vehicle_id", utc_date(F.col("timestamp")).alias("report_date"))
-             .agg(F.avg(speed).alias("avg_speed"), F.max(speed).alias("max_speed"),
+             .agg(F.count_if(valid_coordinates(F.col("latitude"), F.col("longitude"))).alias("n_fixes"),
+                  F.avg(speed).alias("avg_speed"), F.max(speed).alias("max_speed"),
                   F.count_distinct(over_window).alias("excess_windows")))
-    legs = (bucket_legs(valid_fixes(rows), bucket_minutes)
-            .groupBy("vehicle_id", "report_date")
-            .agg(F.sum("n_fixes").alias("n_fixes"), F.sum("leg_km").alias("distance_km")))
+    legs = (bucket_legs(valid_fixes(df).distinct(), bucket_minutes)
+            .groupBy("vehicle_id", "report_date").agg(F.sum("leg_km").alias("distance_km")))
     return (stats.join(legs, ["vehicle_id", "report_date"], "left")
-            .select("vehicle_id", "report_date",
-                    F.coalesce(F.col("n_fixes"), F.lit(0)).cast("long").alias("n_fixes"),
+            .select("vehicle_id", "report_date", "n_fixes",
                     F.coalesce(F.col("distance_km"), F.lit(0.0)).alias("distance_km"),
                     "avg_speed", "max_speed",
                     F.col("excess_windows").cast("long").alias("excess_windows")))

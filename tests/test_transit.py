@@ -102,6 +102,38 @@ def test_distance_is_split_across_buckets_exactly(spark):
     assert math.isclose(one.distance_km, many.distance_km, rel_tol=1e-12)
 
 
+def test_profile_shuffles_whole_reports_once(spark):
+    plan = jobs.vehicle_day_profile(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and "trip_id#" in line for line in plan.splitlines()) == 1
+
+
+def test_profile_tells_reports_apart_by_any_column(spark):
+    same = dict(timestamp=dt.datetime(2024, 1, 1, 8), vehicle_id="v", latitude=40.0, longitude=-73.0, speed=10.0)
+    others = [dict(trip_id="a"), dict(route_id="a"), dict(trip_id="a", route_id=""), dict(trip_id="", route_id="a"),
+              dict(trip_id="ab", route_id="c"), dict(trip_id="a", route_id="bc"), dict(trip_id="-"), dict(),
+              dict(bearing=0.0), dict(bearing=float("nan"))]
+    repeats = [dict(bearing=-0.0), dict(bearing=float("nan")), dict(trip_id="a"), dict()]
+    df = spark.createDataFrame([_pos(**same, **o) for o in others + repeats], transit.BUS_POSITION_SCHEMA)
+    profile = transit.vehicle_day_profile(df).first()
+    assert (profile.n_fixes, profile.distance_km) == (len(others), 0.0)
+
+
+def test_profile_keeps_reports_without_a_fix(spark):
+    start = dt.datetime(2024, 1, 1, 22)
+    rows = [_pos(timestamp=start + dt.timedelta(minutes=7 * i), vehicle_id="v", speed=[None, 20.0, 40.0, float("nan")][i % 4],
+                 latitude=None if i % 3 == 1 or 5 < i < 15 else 40.0 + i, longitude=-73.0) for i in range(30)]
+    rows += [_pos(timestamp=start, vehicle_id="unplaced", latitude=0.0, longitude=0.0), _pos(vehicle_id="v"), _pos(timestamp=start)]
+    df = spark.createDataFrame(rows, transit.BUS_POSITION_SCHEMA)
+    whole, *cut = [sorted(transit.vehicle_day_profile(df, window="20 minutes", bucket_minutes=m).collect()) for m in (1440, 60, 1)]
+    assert [(r.vehicle_id, r.report_date.day, r.n_fixes, r.avg_speed, r.max_speed, r.excess_windows) for r in whole] == [
+        ("unplaced", 1, 0, None, None, 0), ("v", 1, 6, 260 / 9, 40.0, 4), ("v", 2, 8, 30.0, 40.0, 3)]
+    # Every fix lies on one meridian, so a day's legs add up to its span in latitude.
+    degree = math.pi * 6371 / 180
+    for profile in (whole, *cut):
+        assert [r[:3] + r[5:] for r in profile] == [r[:3] + r[5:] for r in whole]
+        assert [round(r.distance_km / degree, 6) for r in profile] == [0, 17, 12]
+
+
 def test_route_centroid_of_two_points(spark):
     rows = [_pos(route_id="r", vehicle_id="v", latitude=40.0, longitude=-73.0),
             _pos(route_id="r", vehicle_id="v", latitude=42.0, longitude=-75.0)]
