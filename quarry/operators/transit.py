day_summary: drop repeated reports by a digest of their unused texts

Symptom: a 0.04 GB table of 1,111,131 reports made day_summary write 200 MB of shuffle data and read 342 MB.
Evidence: 143 MB of it were whole reports of 20 columns, shuffled to drop repeats and read twice, though the summary needs six columns.
Fix: the texts it does not need travel as 128 bits of their SHA-256, which still tells any two reports apart; day_summary_approx shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 405 -> 375 s, shuffle 2.06 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 369 -> 210 MB; at 6 GB of input CPU 1324 -> 1279 s, shuffle 12.89 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 380 -> 357 s, shuffle 2.04 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 210 MB.

@@ -48,13 +48,26 @@ def _numeric(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def distinct_reports(df: DataFrame) -> DataFrame:
+def _text_digest(columns: list[str]) -> Column:
+    """128 bits of SHA-256 over text columns; every value stands behind its length, so only equal rows read the same."""
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+
+
+def distinct_reports(df: DataFrame, used: list[str] | None = None) -> DataFrame:
     """Exact repeated reports count once.
 
     The dedupe hashes whole rows, so even a vehicle or route holding a large share
-    of all reports spreads evenly over the shuffle.
+    of all reports spreads evenly over the shuffle. A job that reads only the columns
+    `used` names them: the other texts then only tell reports apart, which their
+    digest does in a fraction of the shuffled bytes.
     """
-    return df.select(*POSITION_COLUMNS).dropDuplicates()
+    if used is None:
+        return df.select(*POSITION_COLUMNS).dropDuplicates()
+    unused = [f for f in BUS_POSITION_SCHEMA.fields if f.name not in used]
+    texts = [f.name for f in unused if isinstance(f.dataType, T.StringType)]
+    numbers = [f.name for f in unused if f.name not in texts]
+    return df.select(*used, *numbers, _text_digest(texts).alias("texts")).dropDuplicates().select(*used)
 
 
 def add_report_time(df: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -193,7 +206,7 @@ def day_summary(df: DataFrame, approx: bool = False, rsd: float = 0.01,
     With `approx`, distinct counts use HyperLogLog++ (`rsd` relative standard
     deviation) so no per-day distinct sets are shuffled.
     """
-    rows = distinct_reports(df)
+    rows = distinct_reports(df, ["timestamp", "vehicle_id", "latitude", "longitude", "speed", "stop_id"])
     valid = rows.where(F.col("timestamp").isNotNull() & F.col("vehicle_id").isNotNull()
                        & valid_coordinates(F.col("latitude"), F.col("longitude")))
     day = utc_date(F.col("timestamp")).alias("report_date")

@@ -102,12 +102,18 @@ def test_distance_is_split_across_buckets_exactly(spark):
     assert math.isclose(one.distance_km, many.distance_km, rel_tol=1e-12)
 
 
-def test_profile_shuffles_whole_reports_once(spark):
-    plan = jobs.vehicle_day_profile(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
-    assert sum("Exchange hashpartitioning" in line and "trip_id#" in line for line in plan.splitlines()) == 1
+def _whole_report_shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange hashpartitioning" in line and "trip_id#" in line for line in plan.splitlines())
 
 
-def test_profile_tells_reports_apart_by_any_column(spark):
+def test_whole_reports_are_shuffled_at_most_once(spark):
+    root = sf_dir("sf0.01")
+    assert _whole_report_shuffles(jobs.vehicle_day_profile(spark, root)) == 1
+    assert _whole_report_shuffles(jobs.day_summary(spark, root)) == 0
+
+
+def test_reports_are_told_apart_by_any_column(spark):
     same = dict(timestamp=dt.datetime(2024, 1, 1, 8), vehicle_id="v", latitude=40.0, longitude=-73.0, speed=10.0)
     others = [dict(trip_id="a"), dict(route_id="a"), dict(trip_id="a", route_id=""), dict(trip_id="", route_id="a"),
               dict(trip_id="ab", route_id="c"), dict(trip_id="a", route_id="bc"), dict(trip_id="-"), dict(),
@@ -116,6 +122,10 @@ def test_profile_tells_reports_apart_by_any_column(spark):
     df = spark.createDataFrame([_pos(**same, **o) for o in others + repeats], transit.BUS_POSITION_SCHEMA)
     profile = transit.vehicle_day_profile(df).first()
     assert (profile.n_fixes, profile.distance_km) == (len(others), 0.0)
+    # Every distinct report weighs once in the day's mean speed.
+    faster = spark.createDataFrame([_pos(**same | dict(speed=10.0 + len(others) + 1))], transit.BUS_POSITION_SCHEMA)
+    day = transit.day_summary(df.union(faster)).first()
+    assert (day.vehicles, day.stops, day.avg_speed, day.distance_km) == (1, 0, 11.0, 0.0)
 
 
 def test_profile_keeps_reports_without_a_fix(spark):
