@@ -31,8 +31,8 @@ _STORED = "link string, title string, summary string, image_url string, pub_date
           "image binary, fetched_at timestamp, poll_id long, position int"
 
 
-def _changed(batch: DataFrame, state: DataFrame | None) -> DataFrame:
-    """Changed polls of a batch; each feed's first poll compares with the carried validator."""
+def _validators(batch: DataFrame, state: DataFrame | None) -> DataFrame:
+    """The validator of every successful poll of a batch, and the one carried for each feed."""
     ok = (batch.where(F.col("status") == 200)
           .select("poll_id", "feed_url", "fetched_at",
                   feeds.poll_token(F.col("etag"), F.col("last_modified")).alias("token"),
@@ -41,19 +41,19 @@ def _changed(batch: DataFrame, state: DataFrame | None) -> DataFrame:
         carried = state.select("poll_id", "feed_url", "fetched_at", "token",
                                F.lit(True).alias("_carried"))
         ok = ok.unionByName(carried)
-    kept = previous_in_order(ok, ["feed_url"], "fetched_at", ["poll_id"], ["token"])
+    return ok
+
+
+def _changed(validators: DataFrame) -> DataFrame:
+    """Changed polls of a batch; each feed's first poll compares with the carried validator."""
+    kept = previous_in_order(validators, ["feed_url"], "fetched_at", ["poll_id"], ["token"])
     keep = (F.col("prev").isNull() | F.col("token").isNull()
             | ~F.col("token").eqNullSafe(F.col("prev.token")))
     return kept.where(keep & ~F.col("_carried")).select("poll_id", "feed_url", "fetched_at", "token")
 
 
-def _last_validators(batch: DataFrame, state: DataFrame | None) -> DataFrame:
-    ok = (batch.where(F.col("status") == 200)
-          .select("poll_id", "feed_url", "fetched_at",
-                  feeds.poll_token(F.col("etag"), F.col("last_modified")).alias("token")))
-    if state is not None:
-        ok = ok.unionByName(state.select("poll_id", "feed_url", "fetched_at", "token"))
-    last = ok.groupBy("feed_url").agg(
+def _last_validators(validators: DataFrame) -> DataFrame:
+    last = validators.groupBy("feed_url").agg(
         F.max_by(F.struct("poll_id", "fetched_at", "token"), F.struct("fetched_at", "poll_id")).alias("s"))
     return last.select("s.poll_id", "feed_url", "s.fetched_at", "s.token")
 
@@ -61,7 +61,8 @@ def _last_validators(batch: DataFrame, state: DataFrame | None) -> DataFrame:
 def stored_articles(spark: SparkSession, log: BatchLog, buckets: dict[str, int]) -> DataFrame:
     """The articles in the given buckets; `buckets` names the batch that wrote each one last."""
     paths = [f"{log.path('articles', batch_id)}/bucket={bucket}" for bucket, batch_id in buckets.items()]
-    return spark.read.schema(_STORED).parquet(*paths) if paths else spark.createDataFrame([], _STORED)
+    # The false filter lets the optimizer see that nothing is stored yet, and leave out joins with it.
+    return spark.read.schema(_STORED).parquet(*paths) if paths else spark.createDataFrame([], _STORED).where(F.lit(False))
 
 
 def merge_articles(spark: SparkSession, new: DataFrame, batch_id: int, fetches: DataFrame, log: BatchLog,
@@ -90,7 +91,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetches:
     state = spark.read.parquet(log.path("state", previous)) if previous is not None else None
     buckets = log.notes(previous)["buckets"] if previous is not None else {}
     batch = batch.persist()
-    kept = _changed(batch, state).select("poll_id")
+    # Without the bodies: the steps that compare validators read them several times.
+    validators = _validators(batch, state).persist()
+    # Written first, since one plain pass fills both caches; plans with several scans of an unfilled one read the source again.
+    _last_validators(validators).write.mode("overwrite").parquet(log.path("state", batch_id))
+    kept = _changed(validators).select("poll_id")
     polls = batch.join(kept, "poll_id", "left_semi")
     arts = feeds.validate_articles(
         feeds.normalize_articles(feeds.mapped_entries(polls), batch, fetches)).persist()
@@ -99,8 +104,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fetches:
      .write.mode("overwrite").parquet(log.path("quarantine", batch_id)))
     valid = arts.where("accepted").select(*feeds.STORED_FIELDS, *feeds.ORDER_COLUMNS)
     buckets = merge_articles(spark, valid, batch_id, fetches, log, buckets)
-    _last_validators(batch, state).write.mode("overwrite").parquet(log.path("state", batch_id))
     arts.unpersist()
+    validators.unpersist()
     batch.unpersist()
     log.commit(batch_id, {"buckets": buckets})
 

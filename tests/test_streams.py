@@ -169,6 +169,30 @@ def test_a_batch_rewrites_only_the_buckets_of_its_links(spark, tmp_out):
     assert {bytes(row.image) for row in rows.values()} == {b"image"}
 
 
+def test_a_first_batch_joins_no_stored_articles(spark):
+    from quarry.streaming import feeds as feed_stream
+    stored = feed_stream.stored_articles(spark, None, {})
+    joined = spark.range(3).selectExpr("string(id) AS link").join(stored, "link", "left")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == 3 and stored.count() == 0
+
+
+def test_validators_without_poll_bodies_find_the_changed_polls(spark):
+    from quarry.streaming import feeds as feed_stream
+    hour = lambda n: dt.datetime(2025, 1, 1, n)
+    state = spark.createDataFrame([(1, "a", hour(1), "x"), (2, "b", hour(1), None)],
+                                  "poll_id long, feed_url string, fetched_at timestamp, token string")
+    polls = spark.createDataFrame(
+        [(3, "a", hour(2), 200, "x", None, "body"), (4, "a", hour(3), 200, None, "y", None), (5, "a", hour(4), 304, "z", None, None),
+         (6, "b", hour(2), 200, None, None, ""), (7, "c", hour(2), 200, "x", "y", "body"), (8, "c", hour(3), 200, "x", None, "body")],
+        "poll_id long, feed_url string, fetched_at timestamp, status int, etag string, last_modified string, body string")
+    validators = feed_stream._validators(polls, state)
+    assert "body" not in validators.columns
+    assert sorted(r.poll_id for r in feed_stream._changed(validators).collect()) == [4, 6, 7]
+    last = feed_stream._last_validators(validators).collect()
+    assert sorted((r.feed_url, r.poll_id, r.token) for r in last) == [("a", 4, "y"), ("b", 6, None), ("c", 8, "x")]
+
+
 def test_news_stream_equals_batch_across_cuts(spark, tmp_out):
     from quarry.plans import news as news_jobs
     from quarry.streaming import news as news_stream
