@@ -193,6 +193,35 @@ def test_validators_without_poll_bodies_find_the_changed_polls(spark):
     assert sorted((r.feed_url, r.poll_id, r.token) for r in last) == [("a", 4, "y"), ("b", 6, None), ("c", 8, "x")]
 
 
+def test_feed_batches_with_odd_polls(spark, tmp_out):
+    from quarry.streaming import feeds as feed_stream
+    from quarry.streaming.commits import BatchLog
+    hour = lambda n: dt.datetime(2025, 1, 1, n)
+    log = BatchLog(f"file://{tmp_out}")
+    fetches = spark.createDataFrame([("u", 200, b"image"), (None, 200, b"x")], "url string, status int, body binary")
+
+    def feed(link, title):  # made up for this test
+        return (f"<rss xmlns:media='m'><channel><item><title>{title}</title><link>{link}</link>"
+                "<media:content url='u'/></item></channel></rss>")
+
+    def run(batch_id, polls):
+        schema = "poll_id long, feed_url string, fetched_at timestamp, status int, etag string, last_modified string, body string"
+        feed_stream.process_batch(spark, spark.createDataFrame(polls, schema), batch_id, fetches, log)
+        state = spark.read.parquet(log.path("state", batch_id)).collect()
+        quarantined = spark.read.parquet(log.path("quarantine", batch_id)).collect()
+        return (sorted((r.link, r.title) for r in feed_stream.current_articles(spark, log).collect()),
+                sorted((r.feed_url or "", r.poll_id, r.token) for r in state),
+                sorted((r.poll_id, r.link) for r in quarantined))
+
+    first = run(0, [(1, "a", hour(1), 200, "x", None, feed("l1", "one"))] * 2 + [
+        (2, None, hour(1), 200, "x", None, feed("l2", "no source")), (3, "b", hour(1), 200, None, None, None),
+        (4, "c", hour(1), None, "x", None, feed("l4", "no status"))])
+    assert first == ([("l1", "one")], [("", 2, "x"), ("a", 1, "x"), ("b", 3, None)], [(2, "l2")])
+    assert run(1, []) == (first[0], first[1], [])
+    later = run(2, [(5, "a", hour(2), 200, "x", None, feed("l1", "not changed")), (6, "a", hour(3), 200, "y", None, feed("l1", "two"))])
+    assert later == ([("l1", "two")], [("", 2, "x"), ("a", 6, "y"), ("b", 3, None)], [])
+
+
 def test_news_stream_equals_batch_across_cuts(spark, tmp_out):
     from quarry.plans import news as news_jobs
     from quarry.streaming import news as news_stream
