vehicle_day_profile: drop repeated reports by a digest of their unused texts

Symptom: a 0.04 GB table of 1,111,131 reports made vehicle_day_profile write and read 234 MB of shuffle data.
Evidence: 145 MB of it were whole reports of 20 columns, shuffled to drop repeats, though the profile needs five columns.
Fix: the unused texts travel as their digest, as in day_summary. The digest now puts all lengths before the texts, which builds fewer strings for each report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 514 -> 411 s, shuffle 3.57 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.82 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 210 MB; at 6 GB of input CPU 1684 -> 1265 s, shuffle 22.17 -> 10.86 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.94 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 421 -> 394 s, shuffle 3.53 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.81 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 369 -> 210 MB.

@@ -49,9 +49,9 @@ def _numeric(c: Column) -> Column:
 
 
 def _text_digest(columns: list[str]) -> Column:
-    """128 bits of SHA-256 over text columns; every value stands behind its length, so only equal rows read the same."""
-    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
-    return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 32))
+    """128 bits of SHA-256 over text columns; their lengths come first, so only equal rows read the same."""
+    lengths = F.concat_ws(",", *(F.coalesce(F.octet_length(c), F.lit(-1)).cast("string") for c in columns))
+    return F.unhex(F.substring(F.sha2(F.concat_ws("", lengths, F.lit(":"), *columns), 256), 1, 32))
 
 
 def distinct_reports(df: DataFrame, used: list[str] | None = None) -> DataFrame:
@@ -237,8 +237,8 @@ def vehicle_day_profile(df: DataFrame, limit: float = 30.0, window: str = "5 min
     Reports of one vehicle, time and place are no distance apart, so the legs need only
     distinct fixes, not whole reports.
     """
-    rows = distinct_reports(df).where(F.col("timestamp").isNotNull()
-                                      & F.col("vehicle_id").isNotNull())
+    rows = (distinct_reports(df, ["timestamp", "vehicle_id", "latitude", "longitude", "speed"])
+            .where(F.col("timestamp").isNotNull() & F.col("vehicle_id").isNotNull()))
     speed = _numeric(F.col("speed"))
     over_window = F.when(speed > F.lit(float(limit)), F.window("timestamp", window).start)
     stats = (rows.groupBy("vehicle_id", utc_date(F.col("timestamp")).alias("report_date"))

@@ -107,9 +107,9 @@ def _whole_report_shuffles(df):
     return sum("Exchange hashpartitioning" in line and "trip_id#" in line for line in plan.splitlines())
 
 
-def test_whole_reports_are_shuffled_at_most_once(spark):
+def test_daily_figures_shuffle_no_whole_reports(spark):
     root = sf_dir("sf0.01")
-    assert _whole_report_shuffles(jobs.vehicle_day_profile(spark, root)) == 1
+    assert _whole_report_shuffles(jobs.vehicle_day_profile(spark, root)) == 0
     assert _whole_report_shuffles(jobs.day_summary(spark, root)) == 0
 
 
